@@ -8,6 +8,10 @@ rows on ``(group, order)`` so that a large group is spread over many tasks,
 numbers rows inside each sorted partition, and adds the row counts of the
 same group in the earlier partitions. The per-partition counts form a table
 of at most (groups + partitions) rows.
+
+Range bounds are sampled from the input, whose row order after a shuffle
+is not fixed, so the numbered rows are checkpointed once and both the
+counts and the final join read that stored copy.
 """
 
 from __future__ import annotations
@@ -17,6 +21,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gradebook.sources.sinks import checkpointed
+
 _PART = "_rank_part"
 _IDX = "_rank_idx"
 
@@ -36,7 +42,7 @@ def rank_rows(
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [F.col(g).asc_nulls_first() for g in group] + list(order)
-    numbered = (
+    numbered = checkpointed(
         df.repartitionByRange(n, *keys)
         .sortWithinPartitions(*keys)
         .withColumn(_PART, F.spark_partition_id())

@@ -144,15 +144,8 @@ def mark_sheet_export(spark: SparkSession, source: str, target: str | None = Non
     sheet = sheets.mark_sheet_display(report_jobs.mark_sheet(spark, source))
     run = sinks.job_run(spark, "mark_sheet_export", target)
     path = f"{run}/sheets"
-    (
-        sheet.repartition("t_id")
-        .sortWithinPartitions("t_id", "position")
-        .write.mode("errorifexists")
-        .option("header", True)
-        .option("escape", '"')
-        .partitionBy("t_id")
-        .csv(path)
-    )
+    ordered = sheet.repartition("t_id").sortWithinPartitions("t_id", "position")
+    sinks.csv_writer(ordered).partitionBy("t_id").csv(path)
     back = _read_text(spark, path, f"{SHEET_EXPORT_SCHEMA}, t_id BIGINT").select(
         "t_id", "position", "adm_no", "name", "total_display"
     )

@@ -99,9 +99,35 @@ def latest_run(spark: SparkSession, base: str) -> str | None:
     return f"{base.rstrip('/')}/{found['run']}"
 
 
+def csv_writer(df: DataFrame):
+    """CSV with a header line that keeps every value exactly, white space included."""
+    return (
+        df.write.mode("errorifexists")
+        .option("header", True)
+        .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+    )
+
+
 def write_text(df: DataFrame, path: str, partition_by: str | None = None) -> None:
     """Write display text as CSV with a header line; one folder per value of ``partition_by``."""
-    writer = df.write.mode("errorifexists").option("header", True).option("escape", '"')
+    writer = csv_writer(df)
     if partition_by:
         writer = writer.partitionBy(partition_by)
     writer.csv(path)
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` computed once and stored reliably, with its lineage cut.
+
+    Uses the session's checkpoint folder when one is set, else a staged
+    Parquet copy under the shared folder. Later reads see exactly the stored
+    rows, even where ``df`` itself is not deterministic.
+    """
+    spark = df.sparkSession
+    if spark.sparkContext.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    path = new_run(f"{shared_dir(spark)}/gradebook/_staged")
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
