@@ -44,30 +44,33 @@ def effective_mark_edits(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-MARK_BATCH_PARTS = ("component_marks", "total_marks", "rejected_posts", "unmatched_posts")
-
-
 def mark_edit_batch(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Apply all mark-entry posts; write new marks and totals, quarantine invalid posts.
 
-    Returns one row per mark row with its marks and total after the batch,
-    read back from the written snapshot.
+    The winning post per mark row is computed once and staged, the merged
+    marks are written once, and the new component_marks and total_marks
+    snapshots are derived from that written table. Returns one row per mark
+    row with its marks and total after the batch.
     """
     db = read_tables(spark, source)
-    batch = mutations.apply_mark_edits(db, read_changes(spark, source, "mark_edits"))
+    edits = read_changes(spark, source, "mark_edits")
     run = sinks.job_run(spark, "mark_edit_batch", target)
+    wins = sinks.checkpointed(mutations.winning_mark_posts(edits))
+    merged_path = f"{run}/marks_after_batch.parquet"
+    mutations.merge_winners(db, wins).write.mode("errorifexists").parquet(merged_path)
+    merged = spark.read.parquet(merged_path)
+    keys = mutations.mark_keys(db.component_marks).distinct()
     sinks.write_tables(
         spark,
         {
-            "marks_after_batch": batch.marks,
-            "component_marks": batch.component_marks,
-            "total_marks": batch.total_marks,
-            "rejected_posts": batch.rejected,
-            "unmatched_posts": batch.unmatched,
+            "component_marks": merged.select("adm_no", "subject_code", *DEFAULT.mark_columns),
+            "total_marks": mutations.totals_after(db, merged),
+            "rejected_posts": validation.mark_edit_rejections(edits),
+            "unmatched_posts": wins.join(keys, ["adm", "subject"], "left_anti"),
         },
         run,
     )
-    return spark.read.parquet(f"{run}/marks_after_batch.parquet")
+    return merged.drop("touched")
 
 
 def refresh_totals(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
