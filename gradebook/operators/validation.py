@@ -65,14 +65,17 @@ def _first_clean(posts: DataFrame, key: str, clean: Column) -> DataFrame:
 # Mark-entry posts ----------------------------------------------------------
 
 
-def mark_posts(edits: DataFrame, scheme: Scheme = DEFAULT, dedupe: bool = True) -> DataFrame:
+def mark_posts(
+    edits: DataFrame, scheme: Scheme = DEFAULT, dedupe: bool = True, extra: list[str] = ()
+) -> DataFrame:
     """Mark-entry posts, one per seq, with the normalised key, parsed marks and bad fields.
 
     ``dedupe=False`` leaves repeated deliveries to the caller (streams remove
-    them within their watermark).
+    them within their watermark); ``extra`` columns are carried along.
     """
     fields = {c: F.col(c) for c in scheme.mark_columns}
     return (one_per_seq(edits) if dedupe else edits).select(
+        *extra,
         "seq",
         "submitted_at",
         "adm_no",

@@ -50,7 +50,7 @@ def job_run(spark: SparkSession, job: str, target: str | None = None) -> str:
 
 
 def write_manifest(spark: SparkSession, run: str, counts: Mapping[str, int]) -> None:
-    rows = [(name, int(n)) for name, n in counts.items()]
+    rows = [(name, None if n is None else int(n)) for name, n in counts.items()]
     (
         spark.createDataFrame(rows, "table_name STRING, row_count BIGINT")
         .coalesce(1)
@@ -64,19 +64,21 @@ def write_tables(
     tables: Mapping[str, DataFrame],
     run: str,
     partitions: Mapping[str, int] | None = None,
-) -> dict[str, int]:
+    count: bool = True,
+) -> dict[str, int | None]:
     """Write each table to ``<run>/<name>.parquet``, then the manifest.
 
-    Returns rows written per table, counted from the written files. Tables
-    listed in ``partitions`` are first coalesced to that many files.
+    Returns rows written per table, counted from the written files (None
+    when ``count`` is off). Tables listed in ``partitions`` are first
+    coalesced to that many files.
     """
-    counts: dict[str, int] = {}
+    counts: dict[str, int | None] = {}
     for name, df in tables.items():
         path = f"{run}/{name}.parquet"
         n = (partitions or {}).get(name)
         out = df.coalesce(n) if n else df
         out.write.mode("errorifexists").parquet(path)
-        counts[name] = spark.read.parquet(path).count()
+        counts[name] = spark.read.parquet(path).count() if count else None
     write_manifest(spark, run, counts)
     return counts
 

@@ -1,18 +1,24 @@
 """Replay of the change history: the database rebuilt day by day from the five logs.
 
-The logs are first staged once, partitioned by the UTC day of
-``submitted_at``, so each day's step reads only its own partition. Days are
-then replayed in calendar order. Within a day, posts are applied as batches
-in a fixed order: subject adds, assignment adds, professor changes, student
-changes, mark edits and finally removals with their cascades; inside each
-batch the usual per-key rule (highest seq wins) applies. After every day the
-tables that changed are written to that day's snapshot folder, which cuts
-the plan's lineage, and the next day reads from there. Each day's folder
-gets a manifest, so a replay stopped half way shows exactly which days are
-complete.
-
-The loop runs on the driver over the days that have posts (at most one per
-calendar day of the log period); all per-row work stays in Spark jobs.
+The logs are first staged once, one copy per seq, partitioned by the UTC day
+of ``submitted_at``, so each day reads only its own partition. Days are
+replayed in calendar order; within a day the batches run in a fixed order:
+subject adds, assignment adds, professor changes, student changes, removals.
+After each day the entity tables that changed are written to that day's
+snapshot folder, which cuts the plan's lineage, and the next day reads them
+from there.
+
+Mark edits need no daily step. They never create a mark row and only touch
+the four marks and the total of an existing one, so they commute with every
+other change: a row that survives the replay ends with the valid post that
+is last by (day, seq), and a removed row is gone whatever was posted for it.
+The replay therefore collects, day by day, the mark keys that removals
+delete (they depend on that day's placements and assignments), and applies
+all mark edits in one batch at the end, ordered by (day, seq). The result
+equals applying every day's mark edits on their own day.
+
+The loop runs on the driver over the days whose posts change entity tables
+(at most one step per calendar day); all per-row work stays in Spark jobs.
 """
 
 from __future__ import annotations
@@ -26,15 +32,7 @@ from gradebook.sources import sinks
 from gradebook.sources.tables import Database, read_changes, read_tables
 
 _DAY_MICROS = 86_400_000_000
-# Order in which one day's batches are applied.
-DAY_STEPS = (
-    "subject_adds",
-    "assignment_adds",
-    "staff_changes",
-    "roster_changes",
-    "mark_edits",
-    "removals",
-)
+ENTITY_LOGS = ("course_changes", "staff_changes", "roster_changes", "removals")
 
 
 def utc_day(ts: str = "submitted_at") -> F.Column:
@@ -57,8 +55,10 @@ def stage_logs(spark: SparkSession, source: str, run: str) -> dict[str, DataFram
     return staged
 
 
-def replay_day(db: Database, posts: dict[str, DataFrame], present: set[str]) -> dict[str, DataFrame]:
-    """Apply one day's posts; return the tables that changed."""
+def replay_entities(
+    db: Database, posts: dict[str, DataFrame]
+) -> tuple[dict[str, DataFrame], mutations.RemovalBatch | None]:
+    """Apply one day's entity posts; return the changed tables and the removal batch."""
     changed: dict[str, DataFrame] = {}
 
     def update(tables: dict[str, DataFrame]) -> None:
@@ -66,28 +66,31 @@ def replay_day(db: Database, posts: dict[str, DataFrame], present: set[str]) ->
         changed.update(tables)
         db = db.with_tables(**tables)
 
-    if "course_changes" in present:
+    if "course_changes" in posts:
         update(mutations.apply_subject_adds(db, posts["course_changes"]).tables)
         update(mutations.apply_assignment_adds(db, posts["course_changes"]).tables)
-    if "staff_changes" in present:
+    if "staff_changes" in posts:
         update(mutations.apply_professor_changes(db, posts["staff_changes"]).tables)
-    if "roster_changes" in present:
+    if "roster_changes" in posts:
         update(mutations.apply_student_changes(db, posts["roster_changes"]).tables)
-    if "mark_edits" in present:
-        batch = mutations.apply_mark_edits(db, posts["mark_edits"])
-        update({"component_marks": batch.component_marks, "total_marks": batch.total_marks})
-    if "removals" in present:
-        update(mutations.apply_removals(db, posts["removals"]).tables)
-    return changed
+    removal = None
+    if "removals" in posts:
+        removal = mutations.apply_removals(db, posts["removals"])
+        update({k: v for k, v in removal.tables.items()
+                if k not in ("component_marks", "total_marks")})
+    return changed, removal
 
 
 def replay_change_history(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Replay every log day by day; return rows per table after each replayed day."""
+    """Replay every log day by day; return the rows of each table written per day.
+
+    The final state is in ``<run>/final``: all seven tables, with a manifest.
+    """
     run = sinks.job_run(spark, "replay_change_history", target)
     staged = stage_logs(spark, source, run)
     per_day = None
-    for log, df in staged.items():
-        part = df.groupBy("day").agg(F.count(F.lit(1)).alias("n")).withColumn("log", F.lit(log))
+    for log in ENTITY_LOGS:
+        part = staged[log].select("day").distinct().withColumn("log", F.lit(log))
         per_day = part if per_day is None else per_day.unionByName(part)
     # One row per (day, log) with posts: bounded by the calendar days of the period.
     schedule: dict = {}
@@ -95,16 +98,64 @@ def replay_change_history(spark: SparkSession, source: str, target: str | None =
         schedule.setdefault(row["day"], set()).add(row["log"])
 
     db = read_tables(spark, source)
-    written: list[tuple] = []
+    removed_students = f"{run}/removed/students"
+    lost_marks = f"{run}/removed/class_marks"
     for day in sorted(schedule):
         posts = {log: staged[log].where(F.col("day") == F.lit(day)).drop("day")
                  for log in schedule[day]}
-        changed = replay_day(db, posts, schedule[day])
+        changed, removal = replay_entities(db, posts)
         folder = f"{run}/days/day={day.isoformat()}"
-        counts = sinks.write_tables(spark, changed, folder)
-        written.extend((day, name, n) for name, n in counts.items())
+        if removal is not None:
+            removal.removed_students.write.mode("append").parquet(removed_students)
+            removal.lost_marks.write.mode("append").parquet(lost_marks)
+        sinks.write_tables(spark, changed, folder, count=False)
         db = db.with_tables(**{
             name: spark.read.schema(schemas.DATABASE[name]).parquet(f"{folder}/{name}.parquet")
             for name in changed
         })
-    return spark.createDataFrame(written, "day DATE, table_name STRING, row_count BIGINT")
+
+    students = spark.createDataFrame([], "_adm STRING")
+    lost = spark.createDataFrame([], "_adm STRING, _subject STRING")
+    if any("removals" in logs for logs in schedule.values()):
+        students = spark.read.parquet(removed_students)
+        lost = spark.read.parquet(lost_marks)
+    marks_db = db.with_tables(
+        component_marks=mutations.without_removed_marks(db.component_marks, students, lost),
+        total_marks=mutations.without_removed_marks(db.total_marks, students, lost),
+    )
+    wins = mutations.winning_mark_posts(staged["mark_edits"], order=("day", "seq"))
+    merged = mutations.merge_winners(marks_db, wins)
+    final = f"{run}/final"
+    merged_path = f"{run}/marks_after_replay.parquet"
+    merged.write.mode("errorifexists").parquet(merged_path)
+    merged = spark.read.parquet(merged_path)
+    final_tables = {
+        **{name: df for name, df in db.tables().items()
+           if name not in ("component_marks", "total_marks")},
+        "component_marks": merged.select("adm_no", "subject_code", *schemas.MARK_COLUMNS),
+        "total_marks": mutations.totals_after(marks_db, merged),
+    }
+    sinks.write_tables(spark, final_tables, final)
+    return daily_row_counts(spark, run)
+
+
+def daily_row_counts(spark: SparkSession, run: str) -> DataFrame:
+    """Rows of every table written on each replayed day, and of the final state."""
+    parts = []
+    for name in schemas.DATABASE:
+        try:
+            days = spark.read.option("basePath", f"{run}/days").parquet(
+                f"{run}/days/day=*/{name}.parquet"
+            )
+            days.schema
+        except Exception:
+            continue
+        parts.append(days.groupBy(F.col("day").cast("string").alias("day")).agg(
+            F.count(F.lit(1)).alias("row_count")).withColumn("table_name", F.lit(name)))
+    manifest = spark.read.schema("table_name STRING, row_count BIGINT").json(
+        f"{run}/final/{sinks.MANIFEST}"
+    ).withColumn("day", F.lit("final"))
+    out = manifest
+    for p in parts:
+        out = out.unionByName(p)
+    return out.select("day", "table_name", "row_count")
