@@ -12,7 +12,7 @@ Posted marks are text as typed into the entry form. Three readings exist:
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gradebook.functions._col import ColumnLike, col
@@ -93,3 +93,25 @@ def total_flag(total: ColumnLike, scheme: Scheme = DEFAULT) -> Column:
 def passed(total: ColumnLike, scheme: Scheme = DEFAULT) -> Column:
     """True at or above the pass mark; NULL totals are not passes."""
     return F.coalesce(col(total) >= scheme.pass_mark, F.lit(False))
+
+
+def parse_marks(changes: DataFrame, half_marks: bool = False, scheme: Scheme = DEFAULT) -> DataFrame:
+    """Posted mark columns as numbers.
+
+    By default as the original server read them: whole numbers only, so
+    '7.5' becomes NULL. ``half_marks=True`` reads decimals, keeping valid
+    half marks.
+    """
+    parse = decimal_number if half_marks else whole_number
+    return changes.select(
+        *[parse(c).alias(c) if c in scheme.mark_columns else F.col(c) for c in changes.columns]
+    )
+
+
+def clamp_marks(changes: DataFrame, scheme: Scheme = DEFAULT) -> DataFrame:
+    """Posted mark columns read as decimals and clamped to 0 and each maximum."""
+    maxima = dict(scheme.maxima)
+    return changes.select(
+        *[clamp(decimal_number(c), maxima[c]).alias(c) if c in maxima else F.col(c)
+          for c in changes.columns]
+    )

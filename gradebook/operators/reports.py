@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gradebook.functions.codes import code
 from gradebook.functions.marks import passed, percentage, total_flag
 from gradebook.operators import membership
 from gradebook.operators.ranking import rank_rows
@@ -20,6 +21,23 @@ from gradebook.scheme import DEFAULT, Scheme
 from gradebook.sources.tables import Database
 
 
+BY_CLASS = ("t_id",)
+
+
+def for_grouping(scores: DataFrame, by: tuple[str, ...]) -> DataFrame:
+    """Scores ready to group by ``by``: one row per group and mark row.
+
+    Per class (``t_id`` in ``by``) every member row counts. For a coarser
+    grouping, marks shared by repeated assignments of one class would count
+    once per assignment, so rows are first made distinct on the group, the
+    student and the normalised subject.
+    """
+    if "t_id" in by:
+        return scores
+    keyed = scores.withColumn("_subject", code("subject_code"))
+    return keyed.dropDuplicates([*by, "adm_no", "_subject"]).drop("_subject")
+
+
 def _band_counts(pct: Column, scheme: Scheme, name: str) -> list[Column]:
     return [
         F.count_if((pct >= b.low) & (pct < b.high)).alias(f"{name}{b.order}")
@@ -53,15 +71,18 @@ def class_size(db: Database, scores: DataFrame | None = None) -> DataFrame:
     )
 
 
-def grade_bands(scores: DataFrame, scheme: Scheme = DEFAULT) -> DataFrame:
+def grade_bands(
+    scores: DataFrame, scheme: Scheme = DEFAULT, by: tuple[str, ...] = BY_CLASS
+) -> DataFrame:
     """Four rows per class with members: counts in the Weak, Average, Good and Excellent bands."""
     pct = percentage("total_mark", scheme)
-    per_class = scores.groupBy("t_id").agg(*_band_counts(pct, scheme, "b"))
-    return per_class.select("t_id", _band_rows(scheme, "b", "n_students"))
+    per_class = for_grouping(scores, by).groupBy(*by).agg(*_band_counts(pct, scheme, "b"))
+    return per_class.select(*by, _band_rows(scheme, "b", "n_students"))
 
 
 def mark_distribution(
-    scores: DataFrame, close_last: bool = False, scheme: Scheme = DEFAULT
+    scores: DataFrame, close_last: bool = False, scheme: Scheme = DEFAULT,
+    by: tuple[str, ...] = BY_CLASS,
 ) -> DataFrame:
     """Ten percentage bins per class with members, zero counts included.
 
@@ -75,7 +96,7 @@ def mark_distribution(
     for s in starts:
         top = (pct <= s + width) if (close_last and s == starts[-1]) else (pct < s + width)
         aggs.append(F.count_if((pct >= s) & top).alias(f"h{s}"))
-    per_class = scores.groupBy("t_id").agg(*aggs)
+    per_class = for_grouping(scores, by).groupBy(*by).agg(*aggs)
     rows = F.inline(
         F.array(
             *[
@@ -88,12 +109,12 @@ def mark_distribution(
             ]
         )
     )
-    return per_class.select("t_id", rows)
+    return per_class.select(*by, rows)
 
 
-def series_averages(scores: DataFrame) -> DataFrame:
+def series_averages(scores: DataFrame, by: tuple[str, ...] = BY_CLASS) -> DataFrame:
     """Mean of each series exam per class; each mean skips its own NULLs."""
-    return scores.groupBy("t_id").agg(
+    return for_grouping(scores, by).groupBy(*by).agg(
         F.avg("series_one").alias("series_one_avg"), F.avg("series_two").alias("series_two_avg")
     )
 
@@ -105,12 +126,14 @@ def _pass_fail_aggs(scheme: Scheme) -> list[Column]:
     ]
 
 
-def pass_fail(scores: DataFrame, scheme: Scheme = DEFAULT) -> DataFrame:
+def pass_fail(
+    scores: DataFrame, scheme: Scheme = DEFAULT, by: tuple[str, ...] = BY_CLASS
+) -> DataFrame:
     """Passes (total at or above the pass mark) and fails (all others, NULL included)."""
-    per_class = scores.groupBy("t_id").agg(*_pass_fail_aggs(scheme))
+    per_class = for_grouping(scores, by).groupBy(*by).agg(*_pass_fail_aggs(scheme))
     fail = F.col("_n") - F.col("pass_count")
     return per_class.select(
-        "t_id",
+        *by,
         "pass_count",
         fail.alias("fail_count"),
         (F.col("pass_count") * 100.0 / F.col("_n")).alias("pass_pct"),
@@ -118,7 +141,9 @@ def pass_fail(scores: DataFrame, scheme: Scheme = DEFAULT) -> DataFrame:
     )
 
 
-def top_performers(scores: DataFrame, scheme: Scheme = DEFAULT) -> DataFrame:
+def top_performers(
+    scores: DataFrame, scheme: Scheme = DEFAULT, by: tuple[str, ...] = BY_CLASS
+) -> DataFrame:
     """The ``top_k`` highest totals per class, NULL last and ties broken by adm_no.
 
     The ``row_number() <= k`` filter is planned as a window group limit, which
@@ -126,15 +151,15 @@ def top_performers(scores: DataFrame, scheme: Scheme = DEFAULT) -> DataFrame:
     Toppers are the kept rows equal to the class's highest total, which is the
     first kept row's total.
     """
-    order = Window.partitionBy("t_id").orderBy(
+    order = Window.partitionBy(*by).orderBy(
         F.col("total_mark").desc_nulls_last(), F.col("adm_no").asc_nulls_last()
     )
-    top = scores.select(
-        "t_id", "adm_no", "name", "total_mark", F.row_number().over(order).alias("position")
+    top = for_grouping(scores, by).select(
+        *by, "adm_no", "name", "total_mark", F.row_number().over(order).alias("position")
     ).where(F.col("position") <= scheme.top_k)
-    best = F.max("total_mark").over(Window.partitionBy("t_id"))
+    best = F.max("total_mark").over(Window.partitionBy(*by))
     return top.select(
-        "t_id",
+        *by,
         "position",
         "adm_no",
         "name",
@@ -143,30 +168,36 @@ def top_performers(scores: DataFrame, scheme: Scheme = DEFAULT) -> DataFrame:
     )
 
 
-def weak_students(scores: DataFrame, scheme: Scheme = DEFAULT) -> DataFrame:
+def weak_students(
+    scores: DataFrame, scheme: Scheme = DEFAULT, by: tuple[str, ...] = BY_CLASS
+) -> DataFrame:
     """Members below the pass mark, highest total first; NULL totals are not listed."""
-    weak = scores.where(F.col("total_mark") < scheme.pass_mark).select(
-        "t_id", "adm_no", "name", "total_mark"
+    weak = for_grouping(scores, by).where(F.col("total_mark") < scheme.pass_mark).select(
+        *by, "adm_no", "name", "total_mark"
     )
     ranked = rank_rows(
         weak,
         [F.col("total_mark").desc(), F.col("adm_no").asc_nulls_last()],
-        group=["t_id"],
+        group=list(by),
     )
-    return ranked.select("t_id", "position", "adm_no", "name", "total_mark")
+    return ranked.select(*by, "position", "adm_no", "name", "total_mark")
 
 
-def total_flag_counts(scores: DataFrame, scheme: Scheme = DEFAULT) -> DataFrame:
+def total_flag_counts(
+    scores: DataFrame, scheme: Scheme = DEFAULT, by: tuple[str, ...] = BY_CLASS
+) -> DataFrame:
     """Per class, how many totals the mark sheet flags perfect, low and normal."""
     flag = total_flag("total_mark", scheme)
-    return scores.groupBy("t_id").agg(
+    return for_grouping(scores, by).groupBy(*by).agg(
         F.count_if(flag == "perfect").alias("n_perfect"),
         F.count_if(flag == "low").alias("n_low"),
         F.count_if(flag == "normal").alias("n_normal"),
     )
 
 
-def class_summary(scores: DataFrame, scheme: Scheme = DEFAULT) -> DataFrame:
+def class_summary(
+    scores: DataFrame, scheme: Scheme = DEFAULT, by: tuple[str, ...] = BY_CLASS
+) -> DataFrame:
     """One summary row per class with members: size, bands, pass/fail, means, top mark."""
     pct = percentage("total_mark", scheme)
     names = ("weak", "average", "good", "excellent")
@@ -174,7 +205,7 @@ def class_summary(scores: DataFrame, scheme: Scheme = DEFAULT) -> DataFrame:
         F.count_if((pct >= b.low) & (pct < b.high)).alias(n)
         for n, b in zip(names, scheme.bands)
     ]
-    agg = scores.groupBy("t_id").agg(
+    agg = for_grouping(scores, by).groupBy(*by).agg(
         F.count(F.lit(1)).alias("n_students"),
         *bands,
         F.count_if(passed("total_mark", scheme)).alias("pass_count"),
@@ -183,7 +214,7 @@ def class_summary(scores: DataFrame, scheme: Scheme = DEFAULT) -> DataFrame:
         F.max("total_mark").alias("top_mark"),
     )
     return agg.select(
-        "t_id",
+        *by,
         "n_students",
         *names,
         "pass_count",

@@ -10,17 +10,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gradebook.functions.codes import nulls_as_empty
 
 
 def _blank(value: str | None) -> bool:
     return value is None or value == ""
 
 
-def _text_match(fields: tuple[str, ...], text: str | None) -> Column:
+def _text_match(fields: tuple[str, ...], text: str | None, null_token: str = "") -> Column:
     if _blank(text):
         return F.lit(True)
-    haystack = F.lower(F.concat_ws(" ", *nulls_as_empty(*fields)))
+    parts = [F.coalesce(F.col(c).cast("string"), F.lit(null_token)) for c in fields]
+    haystack = F.lower(F.concat_ws(" ", *parts))
     return haystack.contains(F.lit(text.lower()))
 
 
@@ -39,11 +39,15 @@ def _same_number(column: str, value: str | None) -> Column:
 
 def search_students(
     directory: DataFrame, text: str | None = None, branch: str | None = None,
-    sem: str | None = None,
+    sem: str | None = None, null_token: str = "",
 ) -> DataFrame:
-    """Student directory rows matching text over name, adm_no, reg_number and roll_number."""
+    """Student directory rows matching text over name, adm_no, reg_number and roll_number.
+
+    A missing field is searched as ``null_token``; the page searched it as the
+    text 'None', which ``null_token="None"`` reproduces.
+    """
     return directory.where(
-        _text_match(("name", "adm_no", "reg_number", "roll_number"), text)
+        _text_match(("name", "adm_no", "reg_number", "roll_number"), text, null_token)
         & _equal_ignoring_case("branch_id", branch, null_as_empty=True)
         & _same_number("sem_number", sem)
     )

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gradebook.functions.marks import clamp, decimal_number, whole_number
+from gradebook.functions.marks import clamp_marks, parse_marks
 from gradebook.operators import mutations, validation
 from gradebook.scheme import DEFAULT
 from gradebook.sources import sinks
@@ -21,15 +21,13 @@ from gradebook.sources.tables import read_changes, read_tables
 def reference_mark_parsing(spark: SparkSession, source: str) -> DataFrame:
     """Posted marks read as the original server did: whole numbers only, else NULL."""
     posts = validation.one_per_seq(read_changes(spark, source, "mark_edits"))
-    return posts.select("seq", *[whole_number(c).alias(c) for c in DEFAULT.mark_columns])
+    return parse_marks(posts.select("seq", *DEFAULT.mark_columns))
 
 
 def mark_clamping(spark: SparkSession, source: str) -> DataFrame:
     """Posted marks auto-corrected as the entry form does: clamped to 0 and the maximum."""
     posts = validation.one_per_seq(read_changes(spark, source, "mark_edits"))
-    return posts.select(
-        "seq", *[clamp(decimal_number(c), hi).alias(c) for c, hi in DEFAULT.maxima]
-    )
+    return clamp_marks(posts.select("seq", *DEFAULT.mark_columns))
 
 
 def mark_edit_rejections(spark: SparkSession, source: str) -> DataFrame:
