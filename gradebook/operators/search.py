@@ -32,9 +32,21 @@ def _equal_ignoring_case(column: str, value: str | None, null_as_empty: bool = F
 
 
 def _same_number(column: str, value: str | None) -> Column:
+    """The number's decimal text equals ``value``.
+
+    Only canonical decimal text ('3', '-2', not '03' or '+3') is the text of a
+    number, so it is compared as an integer, which reaches the Parquet scan
+    as a pushed filter; any other text matches nothing.
+    """
     if _blank(value):
         return F.lit(True)
-    return F.coalesce(F.col(column).cast("string") == F.lit(value), F.lit(False))
+    try:
+        number = int(value)
+    except ValueError:
+        return F.lit(False)
+    if str(number) != value or not -(2**31) <= number < 2**31:
+        return F.lit(False)
+    return F.coalesce(F.col(column) == F.lit(number), F.lit(False))
 
 
 def search_students(
