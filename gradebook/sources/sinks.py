@@ -65,12 +65,14 @@ def write_tables(
     run: str,
     partitions: Mapping[str, int] | None = None,
     count: bool = True,
+    manifest: bool = True,
 ) -> dict[str, int | None]:
     """Write each table to ``<run>/<name>.parquet``, then the manifest.
 
     Returns rows written per table, counted from the written files (None
     when ``count`` is off). Tables listed in ``partitions`` are first
-    coalesced to that many files.
+    coalesced to that many files. Without ``manifest``, each table's own
+    ``_SUCCESS`` file is the only completion mark.
     """
     counts: dict[str, int | None] = {}
     for name, df in tables.items():
@@ -79,7 +81,8 @@ def write_tables(
         out = df.coalesce(n) if n else df
         out.write.mode("errorifexists").parquet(path)
         counts[name] = spark.read.parquet(path).count() if count else None
-    write_manifest(spark, run, counts)
+    if manifest:
+        write_manifest(spark, run, counts)
     return counts
 
 

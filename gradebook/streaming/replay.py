@@ -6,7 +6,8 @@ replayed in calendar order; within a day the batches run in a fixed order:
 subject adds, assignment adds, professor changes, student changes, removals.
 After each day the entity tables that changed are written to that day's
 snapshot folder, which cuts the plan's lineage, and the next day reads them
-from there.
+from there; each written table carries its own ``_SUCCESS`` mark, and the
+final state gets a manifest.
 
 Mark edits need no daily step. They never create a mark row and only touch
 the four marks and the total of an existing one, so they commute with every
@@ -108,7 +109,7 @@ def replay_change_history(spark: SparkSession, source: str, target: str | None =
         if removal is not None:
             removal.removed_students.write.mode("append").parquet(removed_students)
             removal.lost_marks.write.mode("append").parquet(lost_marks)
-        sinks.write_tables(spark, changed, folder, count=False)
+        sinks.write_tables(spark, changed, folder, count=False, manifest=False)
         db = db.with_tables(**{
             name: spark.read.schema(schemas.DATABASE[name]).parquet(f"{folder}/{name}.parquet")
             for name in changed
@@ -135,7 +136,9 @@ def replay_change_history(spark: SparkSession, source: str, target: str | None =
         "component_marks": merged.select("adm_no", "subject_code", *schemas.MARK_COLUMNS),
         "total_marks": mutations.totals_after(marks_db, merged),
     }
-    sinks.write_tables(spark, final_tables, final)
+    counts = sinks.write_tables(spark, final_tables, final)
+    # The run as a whole is complete once the final state is written.
+    sinks.write_manifest(spark, run, counts)
     return daily_row_counts(spark, run)
 
 
