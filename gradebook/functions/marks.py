@@ -2,7 +2,7 @@
 
 Posted marks are text as typed into the entry form. Three readings exist:
 
-* the original server's: whole numbers only, anything else is NULL
+* the portal server's: whole numbers only, anything else is NULL
   (:func:`whole_number`);
 * the form's decimal reading, used by validation and clamping
   (:func:`decimal_number`);
@@ -98,7 +98,7 @@ def passed(total: ColumnLike, scheme: Scheme = DEFAULT) -> Column:
 def parse_marks(changes: DataFrame, half_marks: bool = False, scheme: Scheme = DEFAULT) -> DataFrame:
     """Posted mark columns as numbers.
 
-    By default as the original server read them: whole numbers only, so
+    By default as the portal's server reads them: whole numbers only, so
     '7.5' becomes NULL. ``half_marks=True`` reads decimals, keeping valid
     half marks.
     """

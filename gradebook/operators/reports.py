@@ -86,7 +86,7 @@ def mark_distribution(
 ) -> DataFrame:
     """Ten percentage bins per class with members, zero counts included.
 
-    Bins are half-open ``[start, start + 10)``. As in the original report a
+    Bins are half-open ``[start, start + 10)``. As in the portal's report a
     score of exactly 100% falls in no bin unless ``close_last`` is set.
     """
     pct = percentage("total_mark", scheme)

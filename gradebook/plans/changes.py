@@ -18,8 +18,8 @@ from gradebook.sources import sinks
 from gradebook.sources.tables import read_changes, read_tables
 
 
-def reference_mark_parsing(spark: SparkSession, source: str) -> DataFrame:
-    """Posted marks read as the original server did: whole numbers only, else NULL."""
+def whole_number_marks(spark: SparkSession, source: str) -> DataFrame:
+    """Posted marks read as the portal's server reads them: whole numbers only, else NULL."""
     posts = validation.one_per_seq(read_changes(spark, source, "mark_edits"))
     return parse_marks(posts.select("seq", *DEFAULT.mark_columns))
 

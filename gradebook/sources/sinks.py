@@ -126,13 +126,14 @@ def write_text(df: DataFrame, path: str, partition_by: str | None = None) -> Non
 def checkpointed(df: DataFrame) -> DataFrame:
     """``df`` computed once and stored reliably, with its lineage cut.
 
-    Uses the session's checkpoint folder when one is set, else a staged
-    Parquet copy under the shared folder. Later reads see exactly the stored
-    rows, even where ``df`` itself is not deterministic.
+    The rows are written as Parquet under the session's checkpoint folder
+    (else the shared folder) and read back, so later reads see exactly the
+    stored rows even where ``df`` itself is not deterministic. Unlike
+    ``DataFrame.checkpoint``, which computes an uncached input twice (once to
+    count it, once to save it), this computes it once.
     """
     spark = df.sparkSession
-    if spark.sparkContext.getCheckpointDir():
-        return df.checkpoint(eager=True)
-    path = new_run(f"{shared_dir(spark)}/gradebook/_staged")
+    root = spark.sparkContext.getCheckpointDir() or shared_dir(spark)
+    path = new_run(f"{str(root).rstrip('/')}/gradebook-staged")
     df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
