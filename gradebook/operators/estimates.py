@@ -45,7 +45,7 @@ def frequent_edit_targets(edits: DataFrame, min_count: int = 10) -> DataFrame:
     Counts are exact: the per-key count is combined map-side, so the shuffle
     carries one partial count per key and task rather than every post.
     """
-    posts = validation.one_per_seq(edits).select(
+    posts = validation.one_per_seq(edits, ["seq", "adm_no", "sub_code"]).select(
         code("adm_no").alias("adm_no"), code("sub_code").alias("sub_code")
     ).where(F.col("adm_no").isNotNull() & F.col("sub_code").isNotNull())
     return (

@@ -36,9 +36,16 @@ EMAIL_SHAPE = r"^[^@]+@[^@]+$"
 DATE_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 
-def one_per_seq(posts: DataFrame) -> DataFrame:
-    """Drop repeated deliveries: rows with equal seq are exact copies."""
-    return posts.dropDuplicates(["seq"])
+def one_per_seq(posts: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Drop repeated deliveries, keeping ``columns`` (all by default).
+
+    Rows with equal seq are exact copies, so a plain ``distinct`` over the
+    kept columns (seq among them) leaves one row per seq. It is planned as a
+    hash aggregation with map-side de-duplication, where ``dropDuplicates``
+    on seq alone would sort every row to pick its first values.
+    """
+    kept = posts if columns is None else posts.select(*columns)
+    return kept.distinct()
 
 
 def _reasons(*rules: tuple[str, Column]) -> Column:
@@ -74,7 +81,8 @@ def mark_posts(
     them within their watermark); ``extra`` columns are carried along.
     """
     fields = {c: F.col(c) for c in scheme.mark_columns}
-    return (one_per_seq(edits) if dedupe else edits).select(
+    needed = [*extra, "seq", "submitted_at", "adm_no", "sub_code", *scheme.mark_columns]
+    return (one_per_seq(edits, needed) if dedupe else edits).select(
         *extra,
         "seq",
         "submitted_at",

@@ -20,14 +20,18 @@ from gradebook.sources.tables import read_changes, read_tables
 
 def whole_number_marks(spark: SparkSession, source: str) -> DataFrame:
     """Posted marks read as the portal's server reads them: whole numbers only, else NULL."""
-    posts = validation.one_per_seq(read_changes(spark, source, "mark_edits"))
-    return parse_marks(posts.select("seq", *DEFAULT.mark_columns))
+    posts = validation.one_per_seq(
+        read_changes(spark, source, "mark_edits"), ["seq", *DEFAULT.mark_columns]
+    )
+    return parse_marks(posts)
 
 
 def mark_clamping(spark: SparkSession, source: str) -> DataFrame:
     """Posted marks auto-corrected as the entry form does: clamped to 0 and the maximum."""
-    posts = validation.one_per_seq(read_changes(spark, source, "mark_edits"))
-    return clamp_marks(posts.select("seq", *DEFAULT.mark_columns))
+    posts = validation.one_per_seq(
+        read_changes(spark, source, "mark_edits"), ["seq", *DEFAULT.mark_columns]
+    )
+    return clamp_marks(posts)
 
 
 def mark_edit_rejections(spark: SparkSession, source: str) -> DataFrame:
