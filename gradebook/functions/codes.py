@@ -46,7 +46,3 @@ def as_long(c: ColumnLike) -> Column:
     """Trimmed text as a BIGINT when it is an optional sign and ASCII digits, else NULL."""
     t = strip(c)
     return F.when(t.rlike(r"^[+-]?[0-9]+$"), t.try_cast("bigint"))
-
-
-def nulls_as_empty(*cols: ColumnLike) -> list[Column]:
-    return [F.coalesce(col(c).cast("string"), F.lit("")) for c in cols]

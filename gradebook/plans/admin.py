@@ -98,10 +98,7 @@ def status_classes(spark: SparkSession, source: str) -> DataFrame:
 
 
 def _read_text(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    return (
-        spark.read.schema(schema).option("header", True).option("escape", '"')
-        .option("multiLine", True).csv(path)
-    )
+    return sinks.read_text(spark, path, schema)
 
 
 STUDENT_EXPORT_SCHEMA = "adm_no STRING, name STRING, branch_id STRING, sem_number STRING, status STRING"

@@ -115,6 +115,24 @@ def csv_writer(df: DataFrame):
     )
 
 
+# Stands for "no value" while reading text back: an unquoted empty field is
+# NULL, while a quoted empty field ("") stays an empty string.
+_NO_VALUE = "\u0000"
+
+
+def read_text(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Read CSV written by :func:`write_text` back with the same values."""
+    return (
+        spark.read.schema(schema)
+        .option("header", True)
+        .option("escape", '"')
+        .option("multiLine", True)
+        .option("nullValue", _NO_VALUE)
+        .option("emptyValue", "")
+        .csv(path)
+    )
+
+
 def write_text(df: DataFrame, path: str, partition_by: str | None = None) -> None:
     """Write display text as CSV with a header line; one folder per value of ``partition_by``."""
     writer = csv_writer(df)
