@@ -108,8 +108,15 @@ def mark_edit_rejections(edits: DataFrame, scheme: Scheme = DEFAULT) -> DataFram
 
 
 def roster_posts(db: Database, changes: DataFrame) -> DataFrame:
-    """Student posts with normalised fields, reasons and the accepted flag."""
+    """Student posts with normalised fields, reasons and the accepted flag.
+
+    Posts may span several days, in a ``day`` column: they then count in
+    (day, seq) order, and an edit may name a student added on the same or an
+    earlier day, exactly as if each day's posts were applied on their own.
+    """
+    day = F.unix_date("day") if "day" in changes.columns else F.lit(0)
     p = one_per_seq(changes).select(
+        day.alias("_day"),
         "seq",
         "submitted_at",
         F.col("action").alias("action_given"),
@@ -165,15 +172,12 @@ def roster_posts(db: Database, changes: DataFrame) -> DataFrame:
     # An add that passes every other rule and names a new student; the first
     # such add of each adm_no is accepted, later ones are duplicates.
     clean_add = is_add & (F.size(_reasons(*add_rules)) == 0) & ~F.col("_known")
-    p = _first_clean(p, "adm_no", clean_add)
-    duplicate = F.col("_known") | (F.col("_first_clean") < F.col("seq"))
-    added = (
-        p.where(is_add & (F.col("_first_clean") == F.col("seq")))
-        .select("adm_no")
-        .withColumn("_added", F.lit(True))
-    )
-    p = p.join(added, "adm_no", "left")
-    exists_after_adds = F.col("_known") | F.coalesce("_added", F.lit(False))
+    p = p.withColumn("_order", F.struct("_day", "seq"))
+    first = p.where(clean_add).groupBy("adm_no").agg(F.min("_order").alias("_first_clean"))
+    p = p.join(first, "adm_no", "left")
+    duplicate = F.col("_known") | (F.col("_first_clean") < F.col("_order"))
+    added_on = F.col("_first_clean._day")
+    exists_after_adds = F.col("_known") | F.coalesce(added_on <= F.col("_day"), F.lit(False))
     reasons = (
         F.when(is_add, _reasons(*add_rules, ("duplicate_adm_no", duplicate)))
         .when(

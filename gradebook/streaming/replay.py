@@ -18,14 +18,22 @@ delete (they depend on that day's placements and assignments), and applies
 all mark edits in one batch at the end, ordered by (day, seq). The result
 equals applying every day's mark edits on their own day.
 
-The loop runs on the driver over the days whose posts change entity tables
-(at most one step per calendar day); all per-row work stays in Spark jobs.
+Student posts touch only the two student tables, which nothing but
+removals reads, so the student posts of all days between two removal days
+are applied together just before the removal (and at the end), in (day,
+seq) order, with an edit valid once its student exists by the edit's day.
+That gives the same student tables as applying each day's posts on its day.
+
+The loop runs on the driver over the days whose posts change professor,
+subject or assignment tables or remove rows (at most one step per calendar
+day); all per-row work stays in Spark jobs.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from gradebook import schemas
 from gradebook.operators import mutations, validation
@@ -52,14 +60,20 @@ def stage_logs(spark: SparkSession, source: str, run: str) -> dict[str, DataFram
             .partitionBy("day")
             .parquet(path)
         )
-        staged[log] = spark.read.parquet(path)
+        schema = T.StructType([*schemas.CHANGE_LOGS[log].fields, T.StructField("day", T.DateType())])
+        staged[log] = spark.read.schema(schema).parquet(path)
     return staged
 
 
 def replay_entities(
     db: Database, posts: dict[str, DataFrame]
 ) -> tuple[dict[str, DataFrame], mutations.RemovalBatch | None]:
-    """Apply one day's entity posts; return the changed tables and the removal batch."""
+    """Apply one step's entity posts; return the changed tables and the removal batch.
+
+    Course, professor and removal posts are one day's; student posts may
+    span several days and keep their ``day`` column for ordering.
+    """
+    posts = {log: df if log == "roster_changes" else df.drop("day") for log, df in posts.items()}
     changed: dict[str, DataFrame] = {}
 
     def update(tables: dict[str, DataFrame]) -> None:
@@ -101,9 +115,26 @@ def replay_change_history(spark: SparkSession, source: str, target: str | None =
     db = read_tables(spark, source)
     removed_students = f"{run}/removed/students"
     lost_marks = f"{run}/removed/class_marks"
-    for day in sorted(schedule):
-        posts = {log: staged[log].where(F.col("day") == F.lit(day)).drop("day")
-                 for log in schedule[day]}
+    pending_roster: list = []
+    days = sorted(schedule)
+    for i, day in enumerate(days):
+        logs = schedule[day]
+        if "roster_changes" in logs:
+            pending_roster.append(day)
+        last = i == len(days) - 1
+        if not (logs & {"course_changes", "staff_changes", "removals"}) and not last:
+            continue
+        posts = {log: staged[log].where(F.col("day") == F.lit(day))
+                 for log in logs if log != "roster_changes"}
+        # Student posts are applied only here, before a removal or at the end:
+        # nothing else reads or writes the student tables.
+        if pending_roster and ("removals" in logs or last):
+            posts["roster_changes"] = staged["roster_changes"].where(
+                F.col("day").isin(*pending_roster)
+            )
+            pending_roster = []
+        if not posts:
+            continue
         changed, removal = replay_entities(db, posts)
         folder = f"{run}/days/day={day.isoformat()}"
         if removal is not None:

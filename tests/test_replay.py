@@ -62,3 +62,60 @@ def test_replay_orders_by_day_then_seq(spark, scratch):
     subjects = sorted(r["subject_code"] for r in spark.read.parquet(
         f"{final}/final/subject.parquet").collect())
     assert subjects == ["CS101", "PH101"]
+
+
+def _roster(seq, ts, action, adm, name, branch="CSE", sem="3"):
+    return (seq, ts, action, adm, "2024", name, None, None, None, None, None, None, branch, sem,
+            None, None)
+
+
+def test_combined_student_steps_equal_day_by_day(spark, scratch):
+    from pyspark.sql import functions as F
+
+    from gradebook.operators import mutations
+    from gradebook.sources.tables import read_tables
+
+    days = [dt.datetime(2024, 9, d, 9) for d in range(1, 6)]
+    _write(spark, scratch, "student_details", [
+        ("A1", 2024, "Asha", None, "Active", None, None, None, None)])
+    _write(spark, scratch, "student_class", [("A1", "CSE", 3, 1, None)])
+    _write(spark, scratch, "professor", [(1, "One", "one@x.test", None, "Active", None, "h")])
+    _write(spark, scratch, "subject", [("CS101", "Data")])
+    _write(spark, scratch, "t_assignment", [(10, 1, "CS101", "2024-25", "CSE", 3)])
+    _write(spark, scratch, "component_marks", [("A1", "CS101", 1.0, 1.0, 1.0, 1.0)])
+    _write(spark, scratch, "total_marks", [("A1", "CS101", 4.0)])
+    _write(spark, scratch, "mark_edits", [])
+    _write(spark, scratch, "staff_changes", [])
+    _write(spark, scratch, "course_changes", [])
+    roster = [
+        _roster(1, days[0], "edit", "X9", "Too early"),  # X9 does not exist yet on day 1
+        _roster(50, days[0], "edit", "A1", "Late arrival"),  # posted day 1, arrived late
+        _roster(2, days[1], "add", "X9", "Xena", "ECE", "1"),
+        _roster(3, days[1], "edit", "A1", "Asha day 2"),
+        _roster(4, days[1], "add", "Y8", "Yuri"),
+        _roster(5, days[2], "edit", "X9", "Xena K", "ECE", "2"),
+        _roster(6, days[3], "add", "Y8", "Yuri again"),  # re-added after its removal
+        _roster(7, days[4], "add", "X9", "Dup"),
+    ]
+    _write(spark, scratch, "roster_changes", roster)
+    _write(spark, scratch, "removals", [(60, days[2], "student", "Y8")])
+
+    replay.replay_change_history(spark, scratch, target=f"{scratch}/out")
+    final = sinks.latest_run(spark, f"{scratch}/out")
+
+    db = read_tables(spark, scratch)
+    posts = spark.createDataFrame(roster, schemas.ROSTER_CHANGES)
+    removals = spark.createDataFrame([(60, days[2], "student", "Y8")], schemas.REMOVALS)
+    for d in days:
+        today = posts.where(F.to_date("submitted_at") == F.lit(d.date()))
+        db = db.with_tables(**{n: sinks.checkpointed(t) for n, t in
+                               mutations.apply_student_changes(db, today).tables.items()})
+        if d == days[2]:
+            db = db.with_tables(**{n: sinks.checkpointed(t) for n, t in
+                                   mutations.apply_removals(db, removals).tables.items()})
+    for name in ("student_details", "student_class"):
+        got = spark.read.parquet(f"{final}/final/{name}.parquet")
+        want = getattr(db, name)
+        assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect())), name
+    names = {r["adm_no"]: r["name"] for r in db.student_details.collect()}
+    assert names == {"A1": "Asha day 2", "X9": "Xena K", "Y8": "Yuri again"}
