@@ -22,6 +22,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gradebook.functions.codes import code
 from gradebook.operators import membership, mutations, reports, validation
 from gradebook.scheme import DEFAULT, Scheme
 from gradebook.sources import sinks
@@ -88,12 +89,33 @@ class MarkEditSink:
             self._publish(spark, spark.read.parquet(wins_path), batch_id)
 
     def _publish(self, spark: SparkSession, wins: DataFrame, batch_id: int) -> None:
-        """Recompute the summaries of the classes this batch touched and append them."""
-        db = current_database(spark, self.base, self.home)
+        """Recompute the summaries of the classes this batch touched and append them.
+
+        Marks and placements are first narrowed, with semi joins against the
+        touched subjects and cohorts, so a micro-batch's work follows what it
+        touched rather than the size of the whole marks table.
+        """
         placed = membership.placements(self.base).select("adm", "class_branch", "sem_number")
-        touched = wins.select(F.col("adm"), F.col("subject").alias("class_subject")).join(
-            placed, "adm"
-        ).select(*membership.CLASS_KEY).distinct()
+        touched = sinks.checkpointed(
+            wins.select(F.col("adm"), F.col("subject").alias("class_subject"))
+            .join(placed, "adm")
+            .select(*membership.CLASS_KEY)
+            .distinct()
+        )
+        subjects = touched.select(F.col("class_subject").alias("_subject")).distinct()
+        cohorts = touched.select(F.col("class_branch").alias("_branch"), "sem_number").distinct()
+
+        def in_subjects(df: DataFrame) -> DataFrame:
+            return df.withColumn("_subject", code("subject_code")).join(
+                subjects, "_subject", "left_semi").drop("_subject")
+
+        narrowed = self.base.with_tables(
+            component_marks=in_subjects(self.base.component_marks),
+            total_marks=in_subjects(self.base.total_marks),
+            student_class=self.base.student_class.withColumn("_branch", code("branch_id"))
+            .join(cohorts, ["_branch", "sem_number"], "left_semi").drop("_branch"),
+        )
+        db = current_database(spark, narrowed, self.home)
         classes = membership.classes(db).join(touched, list(membership.CLASS_KEY), "left_semi")
         scores = membership.class_scores(db.with_tables(t_assignment=classes.select(
             "t_id", "p_id", "subject_code", "academic_year", "branch_id", "sem_number")))
