@@ -46,7 +46,8 @@ def _same_number(column: str, value: str | None) -> Column:
         return F.lit(False)
     if str(number) != value or not -(2**31) <= number < 2**31:
         return F.lit(False)
-    return F.coalesce(F.col(column) == F.lit(number), F.lit(False))
+    # A NULL semester gives NULL, which a filter treats as no match.
+    return F.col(column) == F.lit(number)
 
 
 def search_students(
