@@ -45,6 +45,14 @@ def teaching_load_rows(db: Database, p_id: int | None = None) -> DataFrame:
     )
 
 
+def professor_display_name(db: Database) -> DataFrame:
+    """Per professor: the stored name when they teach at least one class, else 'Professor'."""
+    taught = teaching_load(db).groupBy("p_id").agg(F.count(F.lit(1)).alias("n_classes"))
+    joined = db.professor.select("p_id", "name").join(taught, "p_id", "left")
+    display = F.when(F.col("n_classes") > 0, F.col("name")).otherwise(F.lit("Professor"))
+    return joined.select("p_id", display.alias("display_name"))
+
+
 def professor_dashboard(db: Database) -> DataFrame:
     """One header per professor: display name, initial, classes taught, students enrolled."""
     sizes = reports.class_size(db)

@@ -157,17 +157,21 @@ def top_performers(
     top = for_grouping(scores, by).select(
         *by, "adm_no", "name", "total_mark", F.row_number().over(order).alias("position")
     ).where(F.col("position") <= scheme.top_k)
-    best = F.max("total_mark").over(Window.partitionBy(*by))
-    return top.select(
-        *by,
-        "position",
-        "adm_no",
-        "name",
-        "total_mark",
-        F.coalesce(F.col("total_mark") == best, F.lit(False)).alias("is_topper"),
+    return with_topper_flag(top, by).select(
+        *by, "position", "adm_no", "name", "total_mark", "is_topper"
     )
 
 
+def with_topper_flag(top: DataFrame, by: tuple[str, ...] = BY_CLASS) -> DataFrame:
+    """Flag rows whose total equals the group's highest total; NULL totals are never toppers.
+
+    Meant for already limited rows (a top-k list), where the window holds at
+    most k rows per group.
+    """
+    best = F.max("total_mark").over(Window.partitionBy(*by))
+    return top.withColumn("is_topper", F.coalesce(F.col("total_mark") == best, F.lit(False)))
+
+
 def weak_students(
     scores: DataFrame, scheme: Scheme = DEFAULT, by: tuple[str, ...] = BY_CLASS
 ) -> DataFrame:

@@ -67,3 +67,12 @@ def test_removals_add_no_integrity_findings(spark, sf001):
     before = audits.integrity_audit(db)
     new = audits.integrity_audit(after).exceptAll(before)
     assert new.count() == 0
+
+
+def test_display_name_matches_dashboard(spark, sf001):
+    from gradebook.operators import directories
+
+    db = read_tables(spark, sf001)
+    names = directories.professor_display_name(db)
+    dash = directories.professor_dashboard(db).select("p_id", "display_name")
+    assert names.exceptAll(dash).count() == 0 and dash.exceptAll(names).count() == 0
