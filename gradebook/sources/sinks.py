@@ -12,12 +12,15 @@ from __future__ import annotations
 
 import datetime as _dt
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 OUTPUT_DIR_CONF = "spark.gradebook.outputDir"
+# Tables of one run written at the same time.
+WRITERS = 4
 MANIFEST = "_manifest"
 
 
@@ -74,13 +77,19 @@ def write_tables(
     coalesced to that many files. Without ``manifest``, each table's own
     ``_SUCCESS`` file is the only completion mark.
     """
-    counts: dict[str, int | None] = {}
-    for name, df in tables.items():
+    def write_one(name: str) -> int | None:
         path = f"{run}/{name}.parquet"
         n = (partitions or {}).get(name)
+        df = tables[name]
         out = df.coalesce(n) if n else df
         out.write.mode("errorifexists").parquet(path)
-        counts[name] = spark.read.parquet(path).count() if count else None
+        return spark.read.parquet(path).count() if count else None
+
+    # The tables are independent, so their write jobs run side by side; the
+    # manifest below is written only after every one of them has succeeded.
+    with ThreadPoolExecutor(max_workers=min(WRITERS, max(1, len(tables)))) as pool:
+        done = {name: pool.submit(write_one, name) for name in tables}
+    counts: dict[str, int | None] = {name: f.result() for name, f in done.items()}
     if manifest:
         write_manifest(spark, run, counts)
     return counts
