@@ -48,3 +48,13 @@ def test_semester_search_reaches_the_scan(spark, sf0001):
     df = admin.student_search(spark, sf0001, text="a", sem="3")
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "EqualTo(sem_number,3)" in plan
+
+
+def test_top_k_is_limited_before_the_shuffle(spark, sf0001):
+    plan = _executed_plan(reports.top_performers(spark, sf0001))
+    assert "WindowGroupLimit" in plan and "Partial" in plan and "Final" in plan
+
+
+def test_class_counts_are_combined_map_side(spark, sf0001):
+    plan = _executed_plan(reports.grade_bands(spark, sf0001))
+    assert "partial_count" in plan
