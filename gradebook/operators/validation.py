@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from gradebook.functions.codes import as_int, as_long, code, given, strip
 from gradebook.functions.marks import bad_mark_fields, posted_mark
+from gradebook.operators.ranking import rank_rows
 from gradebook.scheme import DEFAULT, Scheme
 from gradebook.sources.tables import Database
 
@@ -208,8 +209,16 @@ def student_record_rejections(db: Database, changes: DataFrame) -> DataFrame:
 
 
 def staff_posts(db: Database, changes: DataFrame) -> DataFrame:
-    """Professor posts with normalised fields, reasons and the accepted flag."""
+    """Professor posts with normalised fields, reasons and the accepted flag.
+
+    Posts may span several days, in a ``day`` column: accepted adds then get
+    their ids (``_new_id``) in (day, seq) order, and an edit may name a
+    professor added on an earlier day, as if each day were applied on its own.
+    """
+    multi_day = "day" in changes.columns
+    day = F.unix_date("day") if multi_day else F.lit(0)
     p = one_per_seq(changes).select(
+        day.alias("_day"),
         "seq",
         "submitted_at",
         F.col("action").alias("action_given"),
@@ -229,24 +238,33 @@ def staff_posts(db: Database, changes: DataFrame) -> DataFrame:
     p = p.join(known, "p_id", "left")
     is_add = F.col("action") == "add"
     is_edit = F.col("action") == "edit"
+    add_reasons = _reasons(
+        ("missing_name", F.col("name").isNull()),
+        ("bad_email", F.col("email").isNull() | ~F.col("email").rlike(EMAIL_SHAPE)),
+        ("missing_password", F.col("password_hash").isNull()),
+        ("bad_designation",
+         F.col("designation").isNotNull() & ~F.col("designation").isin(*DESIGNATIONS)),
+        ("bad_status",
+         F.col("status").isNotNull() & ~F.col("status").isin(*PROFESSOR_STATUSES)),
+    )
+    unknown = F.col("_known").isNull()
+    if multi_day:
+        top = db.professor.agg(F.coalesce(F.max("p_id"), F.lit(0))).scalar()
+        ids = rank_rows(
+            p.where(is_add & (F.size(add_reasons) == 0)).select("_day", "seq"),
+            [F.col("_day").asc(), F.col("seq").asc()], name="_rank",
+        ).select((top + F.col("_rank")).alias("_new_id"), "_day", "seq")
+        p = p.join(ids, ["_day", "seq"], "left")
+        added = ids.select(F.col("_new_id").alias("p_id"), F.col("_day").alias("_add_day"))
+        p = p.join(added, "p_id", "left")
+        unknown = unknown & ~F.coalesce(F.col("_add_day") < F.col("_day"), F.lit(False))
     reasons = (
-        F.when(
-            is_add,
-            _reasons(
-                ("missing_name", F.col("name").isNull()),
-                ("bad_email", F.col("email").isNull() | ~F.col("email").rlike(EMAIL_SHAPE)),
-                ("missing_password", F.col("password_hash").isNull()),
-                ("bad_designation",
-                 F.col("designation").isNotNull() & ~F.col("designation").isin(*DESIGNATIONS)),
-                ("bad_status",
-                 F.col("status").isNotNull() & ~F.col("status").isin(*PROFESSOR_STATUSES)),
-            ),
-        )
+        F.when(is_add, add_reasons)
         .when(
             is_edit,
             _reasons(
                 ("missing_name", F.col("name").isNull()),
-                ("unknown_p_id", F.col("_known").isNull()),
+                ("unknown_p_id", unknown),
             ),
         )
         .otherwise(F.array(F.lit("bad_action")))

@@ -22,11 +22,14 @@ Student posts touch only the two student tables, which nothing but
 removals reads, so the student posts of all days between two removal days
 are applied together just before the removal (and at the end), in (day,
 seq) order, with an edit valid once its student exists by the edit's day.
-That gives the same student tables as applying each day's posts on its day.
-
-The loop runs on the driver over the days whose posts change professor,
-subject or assignment tables or remove rows (at most one step per calendar
-day); all per-row work stays in Spark jobs.
+Professor posts are likewise gathered until a day with course posts (whose
+assignments need the professors as of that day) or removals: ids of adds
+follow (day, seq), an edit may name a professor added on an earlier day,
+each day's winning edit applies in day order. Both give the same tables as
+applying each day's posts on its day.
+
+The loop runs on the driver over the days with course posts or removals (at
+most one step per calendar day); all per-row work stays in Spark jobs.
 """
 
 from __future__ import annotations
@@ -66,14 +69,13 @@ def stage_logs(spark: SparkSession, source: str, run: str) -> dict[str, DataFram
 
 
 def replay_entities(
-    db: Database, posts: dict[str, DataFrame]
+    db: Database, steps: list[tuple[str, DataFrame]]
 ) -> tuple[dict[str, DataFrame], mutations.RemovalBatch | None]:
-    """Apply one step's entity posts; return the changed tables and the removal batch.
+    """Apply one step's batches in order; return the changed tables and the removal batch.
 
-    Course, professor and removal posts are one day's; student posts may
+    Course and removal posts are one day's; professor and student posts may
     span several days and keep their ``day`` column for ordering.
     """
-    posts = {log: df if log == "roster_changes" else df.drop("day") for log, df in posts.items()}
     changed: dict[str, DataFrame] = {}
 
     def update(tables: dict[str, DataFrame]) -> None:
@@ -81,18 +83,20 @@ def replay_entities(
         changed.update(tables)
         db = db.with_tables(**tables)
 
-    if "course_changes" in posts:
-        update(mutations.apply_subject_adds(db, posts["course_changes"]).tables)
-        update(mutations.apply_assignment_adds(db, posts["course_changes"]).tables)
-    if "staff_changes" in posts:
-        update(mutations.apply_professor_changes(db, posts["staff_changes"]).tables)
-    if "roster_changes" in posts:
-        update(mutations.apply_student_changes(db, posts["roster_changes"]).tables)
     removal = None
-    if "removals" in posts:
-        removal = mutations.apply_removals(db, posts["removals"])
-        update({k: v for k, v in removal.tables.items()
-                if k not in ("component_marks", "total_marks")})
+    for log, posts in steps:
+        if log == "course_changes":
+            posts = posts.drop("day")
+            update(mutations.apply_subject_adds(db, posts).tables)
+            update(mutations.apply_assignment_adds(db, posts).tables)
+        elif log == "staff_changes":
+            update(mutations.apply_professor_changes(db, posts).tables)
+        elif log == "roster_changes":
+            update(mutations.apply_student_changes(db, posts).tables)
+        elif log == "removals":
+            removal = mutations.apply_removals(db, posts.drop("day"))
+            update({k: v for k, v in removal.tables.items()
+                    if k not in ("component_marks", "total_marks")})
     return changed, removal
 
 
@@ -116,26 +120,41 @@ def replay_change_history(spark: SparkSession, source: str, target: str | None =
     removed_students = f"{run}/removed/students"
     lost_marks = f"{run}/removed/class_marks"
     pending_roster: list = []
+    pending_staff: list = []
     days = sorted(schedule)
+
+    def of_days(log: str, chosen: list) -> DataFrame:
+        return staged[log].where(F.col("day").isin(*chosen))
+
     for i, day in enumerate(days):
         logs = schedule[day]
+        last = i == len(days) - 1
+        has_course, has_removal = "course_changes" in logs, "removals" in logs
+        steps: list[tuple[str, DataFrame]] = []
+        # Assignment adds need the professors as of the day's start, so
+        # professor posts of earlier days are applied before the day's courses.
+        if has_course:
+            if pending_staff:
+                steps.append(("staff_changes", of_days("staff_changes", pending_staff)))
+                pending_staff = []
+            steps.append(("course_changes", of_days("course_changes", [day])))
+        if "staff_changes" in logs:
+            pending_staff.append(day)
         if "roster_changes" in logs:
             pending_roster.append(day)
-        last = i == len(days) - 1
-        if not (logs & {"course_changes", "staff_changes", "removals"}) and not last:
-            continue
-        posts = {log: staged[log].where(F.col("day") == F.lit(day))
-                 for log in logs if log != "roster_changes"}
-        # Student posts are applied only here, before a removal or at the end:
-        # nothing else reads or writes the student tables.
-        if pending_roster and ("removals" in logs or last):
-            posts["roster_changes"] = staged["roster_changes"].where(
-                F.col("day").isin(*pending_roster)
-            )
-            pending_roster = []
-        if not posts:
+        # Removals need every table as of the removal, and the end needs all.
+        if has_removal or last:
+            if pending_staff:
+                steps.append(("staff_changes", of_days("staff_changes", pending_staff)))
+                pending_staff = []
+            if pending_roster:
+                steps.append(("roster_changes", of_days("roster_changes", pending_roster)))
+                pending_roster = []
+            if has_removal:
+                steps.append(("removals", of_days("removals", [day])))
+        if not steps:
             continue
-        changed, removal = replay_entities(db, posts)
+        changed, removal = replay_entities(db, steps)
         folder = f"{run}/days/day={day.isoformat()}"
         if removal is not None:
             removal.removed_students.write.mode("append").parquet(removed_students)

@@ -119,3 +119,70 @@ def test_combined_student_steps_equal_day_by_day(spark, scratch):
         assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect())), name
     names = {r["adm_no"]: r["name"] for r in db.student_details.collect()}
     assert names == {"A1": "Asha day 2", "X9": "Xena K", "Y8": "Yuri again"}
+
+
+def test_combined_professor_steps_equal_day_by_day(spark, scratch):
+    from pyspark.sql import functions as F
+
+    from gradebook.operators import mutations
+    from gradebook.sources.tables import read_tables
+
+    days = [dt.datetime(2024, 10, d, 9) for d in range(1, 6)]
+    _write(spark, scratch, "student_details", [
+        ("A1", 2024, "Asha", None, "Active", None, None, None, None)])
+    _write(spark, scratch, "student_class", [("A1", "CSE", 3, 1, None)])
+    _write(spark, scratch, "professor", [(1, "One", "one@x.test", None, "Active", None, "h1")])
+    _write(spark, scratch, "subject", [("CS101", "Data")])
+    _write(spark, scratch, "t_assignment", [(10, 1, "CS101", "2024-25", "CSE", 3)])
+    _write(spark, scratch, "component_marks", [("A1", "CS101", 1.0, 1.0, 1.0, 1.0)])
+    _write(spark, scratch, "total_marks", [("A1", "CS101", 4.0)])
+    _write(spark, scratch, "mark_edits", [])
+    _write(spark, scratch, "roster_changes", [])
+    # Made-up professor posts; hashes are placeholders.
+    staff = [
+        (1, days[0], "add", None, "New A", "a@x.test", None, None, None, "ha"),
+        (2, days[0], "edit", "2", "Same day", "a@x.test", None, None, None, None),
+        (3, days[1], "edit", "2", "A renamed", "a@x.test", None, None, "Active", "hx"),
+        (4, days[2], "edit", "2", "A again", "a@x.test", "555", None, None, None),
+        (5, days[3], "add", None, "New B", "b@x.test", None, "Professor", None, "hb"),
+        (9, days[0], "edit", "1", "One late", "one@x.test", None, None, None, None),
+        (6, days[1], "edit", "1", "One day 2", "one@x.test", None, None, None, None),
+    ]
+    course = [
+        (7, days[1], "assignment", "CS101", None, "2", "ECE", "1", "2024-25"),
+        (8, days[3], "assignment", "CS101", None, "3", "ME", "2", "2024-25"),
+    ]
+    removals = [(11, days[4], "professor", "1")]
+    _write(spark, scratch, "staff_changes", staff)
+    _write(spark, scratch, "course_changes", course)
+    _write(spark, scratch, "removals", removals)
+
+    replay.replay_change_history(spark, scratch, target=f"{scratch}/out")
+    final = sinks.latest_run(spark, f"{scratch}/out")
+
+    db = read_tables(spark, scratch)
+    logs = {
+        "staff": spark.createDataFrame(staff, schemas.STAFF_CHANGES),
+        "course": spark.createDataFrame(course, schemas.COURSE_CHANGES),
+        "removals": spark.createDataFrame(removals, schemas.REMOVALS),
+    }
+
+    def apply(batch):
+        return db.with_tables(**{n: sinks.checkpointed(t) for n, t in batch.tables.items()
+                                 if n not in ("component_marks", "total_marks")})
+
+    for d in days:
+        today = {k: v.where(F.to_date("submitted_at") == F.lit(d.date())) for k, v in logs.items()}
+        db = apply(mutations.apply_subject_adds(db, today["course"]))
+        db = apply(mutations.apply_assignment_adds(db, today["course"]))
+        db = apply(mutations.apply_professor_changes(db, today["staff"]))
+        db = apply(mutations.apply_removals(db, today["removals"]))
+    for name in ("professor", "t_assignment"):
+        got = sorted(map(tuple, spark.read.parquet(f"{final}/final/{name}.parquet").collect()))
+        want = sorted(map(tuple, getattr(db, name).collect()))
+        assert got == want, name
+    profs = {r["p_id"]: r for r in db.professor.collect()}
+    assert set(profs) == {2, 3}
+    assert (profs[2]["name"], profs[2]["phone"], profs[2]["password_hash"]) == (
+        "A again", "555", "hx")
+    assert {r["p_id"] for r in db.t_assignment.collect()} == {2}
