@@ -29,7 +29,8 @@ _EVIDENCE, _MOST = 1 / 3, 300
 # Rows that a prior is worth against what a host, suffix or declaration was seen with.
 _PRIOR_ROWS = 5.0
 # A text is in no known language if its groups are on average so much less likely than usual.
-_STRANGE = 2.5
+# Short texts and those with some numbers or names in them pass.
+_STRANGE, _LEAST = 6.0, 100
 
 
 def _groups(data: np.ndarray) -> np.ndarray:
@@ -87,7 +88,7 @@ def text_evidence(model: TextModel, text: str) -> Column:
         out = []
         for _, part in blocks(texts):
             means, sizes = model.log_likelihoods(part)
-            strange = (sizes > 20) & ((means - model.usual).max(axis=1) < -_STRANGE)
+            strange = (sizes > _LEAST) & ((means - model.usual).max(axis=1) < -_STRANGE)
             scores = means * (np.minimum(sizes, _MOST) * _EVIDENCE)[:, None]
             out += [None if odd else row for odd, row in zip(strange, scores.tolist())]
         return pa.array(out, pa.list_(pa.float64()))

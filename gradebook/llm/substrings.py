@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from gradebook.llm.disk import release_shuffles
 from gradebook.llm.words import blocks, gram_hashes, utf8, word_bounds, word_hashes
 from gradebook.sources.sinks import checkpointed
 
@@ -185,22 +186,23 @@ def _subtrees(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.Rec
         yield repeats(pa.Table.from_batches(held))
 
 
-def repeated_windows(docs: DataFrame, window: int = WINDOW, prefix: int = PREFIX) -> DataFrame:
-    """``id`` and ``removed``: the ranges (first word, end) that repeats cover, for documents with any.
-
-    ``docs`` has columns ``id`` (long) and ``text``.
-    """
+def _candidates(docs: DataFrame, window: int, prefix: int) -> DataFrame:
+    """Passages whose prefix is in more than one document, with the places where they occur."""
     same = Window.partitionBy("code")
     runs = (
         _runs(docs.where("id IS NOT NULL"), window, prefix)
         .withColumn("low", F.min("id").over(same)).withColumn("high", F.max("id").over(same)).where("low < high")
         .groupBy("id").agg(F.collect_list(F.struct("code", "start", "count")).alias("runs"))
     )
-    passages = checkpointed(
+    return (
         _packed(docs.where("id IS NOT NULL AND text IS NOT NULL")).join(runs, "id")
         .mapInArrow(lambda b: _passages(b, window), "code long, id long, start int, count int, passage binary")
         .withColumn("mark", F.xxhash64("passage"))
     )
+
+
+def _covered(passages: DataFrame, window: int) -> DataFrame:
+    """``id`` and ``removed`` from the repeats among the candidate passages."""
     lows = (
         passages.groupBy("code", "mark", "passage").agg(F.min("id").alias("low"))
         .repartition("code").sortWithinPartitions("code")
@@ -214,6 +216,18 @@ def repeated_windows(docs: DataFrame, window: int = WINDOW, prefix: int = PREFIX
     return ranges.groupBy("id").agg(F.flatten(F.collect_list("ranges")).alias("removed"))
 
 
+def repeated_windows(docs: DataFrame, window: int = WINDOW, prefix: int = PREFIX) -> DataFrame:
+    """``id`` and ``removed``: the ranges (first word, end) that repeats cover, for documents with any.
+
+    ``docs`` has columns ``id`` (long) and ``text``.
+    """
+    passages = checkpointed(_candidates(docs, window, prefix))
+    release_shuffles(docs.sparkSession)
+    removed = checkpointed(_covered(passages, window))
+    release_shuffles(docs.sparkSession)
+    return removed
+
+
 def _cut(text: bytes, ranges: list[dict] | None) -> tuple[int, int, bytes, bytes]:
     """Words, removed words, the kept words joined by spaces, and the text without the removed ones."""
     if not ranges:
