@@ -24,14 +24,15 @@ JOB_MODULES = (reports, admin, changes, audits, bundle, ingest, mark_stream, dai
 
 
 def jobs() -> dict:
-    """Public functions whose first two parameters are ``spark`` and ``source``."""
+    """Public functions that run with a session (``spark``) and a folder (``source``) alone."""
     found = {}
     for module in JOB_MODULES:
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if name.startswith("_") or fn.__module__ != module.__name__:
                 continue
-            params = list(inspect.signature(fn).parameters)
-            if params[:2] == ["spark", "source"]:
+            params = inspect.signature(fn).parameters
+            required = [n for n, p in params.items() if p.default is p.empty]
+            if required == ["spark", "source"]:
                 found[name] = fn
     return found
 

@@ -119,3 +119,23 @@ def stale_mark_rows(db: Database) -> DataFrame:
         F.when(F.col("_placed").isNull(), F.lit("no_placement"))
         .otherwise(F.lit("no_class")).alias("reason"),
     )
+
+
+def enrolment_gaps(db: Database) -> DataFrame:
+    """Placed students without a mark row for the subject of a class they belong to.
+
+    One row per class and placement, codes as stored. A class without a subject
+    has no gaps, and a mark row without marks is none.
+    """
+    placed = db.student_class.select(
+        "adm_no", "roll_number", "sem_number", code("branch_id").alias("class_branch"),
+        code("adm_no").alias("_adm"),
+    )
+    taught = membership.classes(db).where(F.col("class_subject").isNotNull())
+    have = db.component_marks.select(
+        code("adm_no").alias("_adm"), code("subject_code").alias("class_subject")
+    )
+    due = taught.join(placed, ["class_branch", "sem_number"])
+    return due.join(have, ["_adm", "class_subject"], "left_anti").select(
+        "t_id", "p_id", "subject_code", "adm_no", "roll_number"
+    )

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gradebook.functions.marks import clamp_marks, parse_marks
-from gradebook.operators import mutations, validation
+from gradebook.operators import membership, mutations, sheets, validation
 from gradebook.scheme import DEFAULT
 from gradebook.sources import sinks
 from gradebook.sources.tables import read_changes, read_tables
@@ -49,32 +49,43 @@ def effective_mark_edits(spark: SparkSession, source: str) -> DataFrame:
 def mark_edit_batch(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Apply all mark-entry posts; write new marks and totals, quarantine invalid posts.
 
-    The winning post per mark row is computed once and staged, the merged
-    marks are written once, and the new component_marks and total_marks
-    snapshots are derived from that written table. Returns one row per mark
+    The merged marks are written once, and the new component_marks and
+    total_marks snapshots are derived from that written table. Valid posts for
+    marks that do not exist are reported, each of them. Returns one row per mark
     row with its marks and total after the batch.
     """
     db = read_tables(spark, source)
     edits = read_changes(spark, source, "mark_edits")
     run = sinks.job_run(spark, "mark_edit_batch", target)
-    wins = sinks.checkpointed(mutations.winning_mark_posts(edits))
+    wins = mutations.last_mark_posts(edits)
     merged_path = f"{run}/marks_after_batch.parquet"
     mutations.merge_winners(db, wins).write.mode("errorifexists").parquet(merged_path)
     merged = spark.read.parquet(merged_path)
-    keys = mutations.mark_keys(db.component_marks).distinct()
     sinks.write_tables(
         spark,
         {
             "component_marks": merged.select("adm_no", "subject_code", *DEFAULT.mark_columns),
             "total_marks": mutations.totals_after(db, merged),
             "rejected_posts": validation.mark_edit_rejections(edits),
-            "unmatched_posts": wins.join(keys, ["adm", "subject"], "left_anti"),
+            "unmatched_posts": mutations.unmatched_mark_posts(db, edits),
         },
         run,
     )
     return merged.drop("touched")
 
 
+def class_rank_changes(spark: SparkSession, source: str) -> DataFrame:
+    """Students whose position in a class moves when all mark-entry posts are applied."""
+    db = read_tables(spark, source)
+    wins = mutations.last_mark_posts(read_changes(spark, source, "mark_edits"))
+    merged = sinks.checkpointed(mutations.merge_winners(db, wins))
+    after = db.with_tables(
+        component_marks=merged.select("adm_no", "subject_code", *DEFAULT.mark_columns),
+        total_marks=mutations.totals_after(db, merged),
+    )
+    return sheets.rank_changes(membership.class_scores(db), membership.class_scores(after))
+
+
 def refresh_totals(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Recompute every total from its components and write a new total_marks snapshot."""
     db = read_tables(spark, source)

@@ -3,6 +3,7 @@ WITH needed AS (
     FROM student_class c
     JOIN t_assignment t ON upper(trim(t.branch_id)) = upper(trim(c.branch_id))
                        AND t.sem_number = c.sem_number
+    WHERE c.adm_no IS NOT NULL AND t.subject_code IS NOT NULL
 )
 SELECT n.adm_no, n.subject_code, CAST(NULL AS DOUBLE) AS assignment_marks,
        CAST(NULL AS DOUBLE) AS attendance_marks, CAST(NULL AS DOUBLE) AS series_one,

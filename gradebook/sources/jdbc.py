@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gradebook import schemas
+from gradebook.functions.codes import code
 from gradebook.sources.tables import Database
 
 NUMERIC_KEYS = {"professor": "p_id", "t_assignment": "t_id"}
@@ -38,7 +39,7 @@ def _typed(df: DataFrame, name: str) -> DataFrame:
     for f in schema.fields:
         c = F.col(f.name).cast(f.dataType)
         if f.name in schemas.CODE_COLUMNS:
-            c = F.upper(F.trim(c))
+            c = code(c)
         cols.append(c.alias(f.name))
     return df.select(*cols)
 

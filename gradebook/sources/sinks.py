@@ -11,10 +11,12 @@ complete one. Nothing is ever deleted.
 from __future__ import annotations
 
 import datetime as _dt
+import re
 import uuid
+from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from collections.abc import Mapping
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,8 +30,9 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-shared folder jobs write to when no target is given.
 
     ``spark.gradebook.outputDir`` if set, else the session's checkpoint folder
-    (``spark.checkpoint.dir``), else the SQL warehouse folder. Each must name
-    storage that every executor sees.
+    (``spark.checkpoint.dir``), which must name storage that every executor
+    sees. A session on one machine may have neither and gets the SQL warehouse
+    folder; on a cluster that is an error.
     """
     root = spark.conf.get(OUTPUT_DIR_CONF, None)
     if not root:
@@ -37,6 +40,10 @@ def shared_dir(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not re.match(r"local($|\[)", spark.sparkContext.master):
+            raise RuntimeError(
+                f"set spark.checkpoint.dir (or {OUTPUT_DIR_CONF}) to a folder that all executors share"
+            )
         root = spark.conf.get("spark.sql.warehouse.dir")
     return str(root).rstrip("/")
 
@@ -95,19 +102,34 @@ def write_tables(
     return counts
 
 
+def if_written(read: Callable[[], DataFrame]) -> DataFrame | None:
+    """What ``read`` returns, or None if nothing was written to its path yet.
+
+    Every other error, such as storage that cannot be reached or files that
+    cannot be read, is raised.
+    """
+    try:
+        return read()
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def latest_run(spark: SparkSession, base: str) -> str | None:
     """The newest complete run folder under ``base``, or None."""
-    try:
-        found = (
-            spark.read.schema("table_name STRING, row_count BIGINT")
-            .json(f"{base.rstrip('/')}/run-*/{MANIFEST}")
-            .select(F.input_file_name().alias("f"))
-            .select(F.regexp_extract("f", r"(run-[^/]+)/" + MANIFEST, 1).alias("run"))
-            .agg(F.max("run").alias("run"))
-            .first()
-        )
-    except Exception:
+    manifests = if_written(
+        lambda: spark.read.schema("table_name STRING, row_count BIGINT")
+        .json(f"{base.rstrip('/')}/run-*/{MANIFEST}")
+    )
+    if manifests is None:
         return None
+    found = (
+        manifests.select(F.input_file_name().alias("f"))
+        .select(F.regexp_extract("f", r"(run-[^/]+)/" + MANIFEST, 1).alias("run"))
+        .agg(F.max("run").alias("run"))
+        .first()
+    )
     if found is None or found["run"] is None:
         return None
     return f"{base.rstrip('/')}/{found['run']}"

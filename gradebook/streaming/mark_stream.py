@@ -11,8 +11,9 @@ twice, changes nothing: the log may hold the same winner twice, but the
 merge gives the same marks. Progress is kept in the stream's checkpoint
 folder, so a restarted stream resumes after the last committed batch.
 
-Every write of a batch goes to its own attempt folder and is marked by a
-``_SUCCESS`` file; readers take only complete attempts.
+Every write of a batch goes to its own attempt folder, where its files appear
+only once the write is committed. An attempt that was written twice is harmless,
+as the merge takes the highest seq.
 """
 
 from __future__ import annotations
@@ -45,8 +46,12 @@ def _attempt(home: str, part: str, batch_id: int) -> str:
 
 
 def current_winners(spark: SparkSession, home: str) -> DataFrame:
-    """Per mark row, the logged winner with the highest seq."""
-    log = spark.read.schema(WINNER_SCHEMA).parquet(f"{home}/winners/batch=*/attempt-*")
+    """Per mark row, the logged winner with the highest seq; no rows before the first batch."""
+    log = sinks.if_written(
+        lambda: spark.read.schema(WINNER_SCHEMA).parquet(f"{home}/winners/batch=*/attempt-*")
+    )
+    if log is None:
+        log = spark.createDataFrame([], WINNER_SCHEMA)
     best = log.groupBy("adm", "subject").agg(F.max(F.struct(
         "seq", "new_assignment_marks", "new_attendance_marks", "new_series_one",
         "new_series_two")).alias("_w"))
@@ -55,12 +60,7 @@ def current_winners(spark: SparkSession, home: str) -> DataFrame:
 
 def current_database(spark: SparkSession, base: Database, home: str) -> Database:
     """The base snapshot with every logged winner applied."""
-    try:
-        wins = current_winners(spark, home)
-        wins.schema  # resolves the path now: no log yet means no change
-    except Exception:
-        return base
-    batch = mutations.apply_winners(base, wins)
+    batch = mutations.apply_winners(base, current_winners(spark, home))
     return base.with_tables(component_marks=batch.component_marks, total_marks=batch.total_marks)
 
 
@@ -155,13 +155,7 @@ def run_mark_stream(
 
 def final_marks(spark: SparkSession, source: str, home: str) -> DataFrame:
     """Marks and totals of every mark row after all logged winners."""
-    base = read_tables(spark, source)
-    try:
-        wins = current_winners(spark, home)
-        wins.schema
-    except Exception:
-        wins = spark.createDataFrame([], WINNER_SCHEMA)
-    return mutations.apply_winners(base, wins).marks
+    return mutations.apply_winners(read_tables(spark, source), current_winners(spark, home)).marks
 
 
 def published_summaries(spark: SparkSession, home: str) -> DataFrame:
@@ -170,14 +164,13 @@ def published_summaries(spark: SparkSession, home: str) -> DataFrame:
     parts = spark.read.schema(f"{SUMMARY_SCHEMA}, batch_id INT").parquet(
         f"{initial}/summary.parquet"
     )
-    try:
-        later = spark.read.schema(f"{SUMMARY_SCHEMA}, batch_id INT").parquet(
+    later = sinks.if_written(
+        lambda: spark.read.schema(f"{SUMMARY_SCHEMA}, batch_id INT").parquet(
             f"{home}/summaries/batch=[0-9]*/attempt-*"
         )
-        later.schema
+    )
+    if later is not None:
         parts = parts.unionByName(later)
-    except Exception:
-        pass
     cols = [c.split(" ")[0] for c in SUMMARY_SCHEMA.split(", ") if not c.startswith("t_id")]
     latest = parts.groupBy("t_id").agg(F.max(F.struct("batch_id", *cols)).alias("_s"))
     return latest.select("t_id", *[F.col(f"_s.{c}").alias(c) for c in cols])

@@ -196,12 +196,12 @@ def daily_row_counts(spark: SparkSession, run: str) -> DataFrame:
     """Rows of every table written on each replayed day, and of the final state."""
     parts = []
     for name in schemas.DATABASE:
-        try:
-            days = spark.read.option("basePath", f"{run}/days").parquet(
+        days = sinks.if_written(
+            lambda: spark.read.option("basePath", f"{run}/days").parquet(
                 f"{run}/days/day=*/{name}.parquet"
             )
-            days.schema
-        except Exception:
+        )
+        if days is None:
             continue
         parts.append(days.groupBy(F.col("day").cast("string").alias("day")).agg(
             F.count(F.lit(1)).alias("row_count")).withColumn("table_name", F.lit(name)))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -89,3 +91,30 @@ def test_live_summary_matches_bundle_over_updated_marks(spark, sf0001, halves):
     want = duckdb_result(sf0001, sql.load("live_class_summary"))
     cols = list(want.columns)
     assert rows(got.toPandas(), cols) == rows(want, cols)
+
+
+def test_daily_volume_counts_posts_in_any_order(spark, sf0001, scratch):
+    """Newest posts first, one file per micro-batch, with a stop in between."""
+    edits = read_changes(spark, sf0001, "mark_edits")
+    path, home = f"{scratch}/mark_edits.parquet", f"{scratch}/volume-home"
+    first, second = edits.agg(F.percentile_approx("seq", [0.33, 0.66])).first()[0]
+    edits.where(F.col("seq") >= second).coalesce(1).write.mode("append").parquet(path)
+    daily_volume.run_daily_volume(spark, scratch, home, max_files_per_trigger=1)
+    closed = {tuple(r) for r in daily_volume.closed_counts(spark, home).collect()}
+    edits.where((F.col("seq") >= first) & (F.col("seq") < second)).coalesce(1).write.mode("append").parquet(path)
+    edits.where(F.col("seq") < first).coalesce(1).write.mode("append").parquet(path)
+    daily_volume.run_daily_volume(spark, scratch, home, max_files_per_trigger=1)
+    assert_same(daily_volume.current_counts(spark, home), sf0001, sql.load("daily_entry_volume"))
+    later = daily_volume.closed_counts(spark, home)
+    assert closed and closed <= {tuple(r) for r in later.collect()}
+    assert later.count() == later.select("subject_code", "day").distinct().count()
+
+
+def test_damaged_log_is_an_error_and_a_missing_one_is_not(spark, scratch):
+    assert mark_stream.current_winners(spark, scratch).count() == 0
+    folder = f"{scratch}/winners/batch=0/attempt-x"
+    os.makedirs(folder)
+    with open(f"{folder}/part-0.parquet", "wb") as file:
+        file.write(b"not a Parquet file")
+    with pytest.raises(Exception):
+        mark_stream.current_winners(spark, scratch).collect()
