@@ -35,7 +35,8 @@ def with_fingerprint(docs: DataFrame, text: str, name: str, shingle: int = 5) ->
 
     Shingles are ``shingle`` consecutive words; a text with fewer words is one shingle.
     Null and empty texts have the fingerprint of the empty text. Equal texts have
-    equal fingerprints.
+    equal fingerprints. Store the result before filtering on ``name``: Spark moves
+    such a filter below the steps and then repeats them for every shingle.
     """
     # The steps are separate columns so that each array is computed once.
     words, codes, least, filled = (f"{name}__{step}" for step in ("words", "codes", "least", "filled"))

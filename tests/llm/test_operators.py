@@ -211,7 +211,9 @@ def test_fingerprint_likeness_follows_shared_shingles(spark, docs):
     for row in both.collect():
         a, b = shingles(row["a"]), shingles(row["b"])
         assert abs(row["near"] - len(a & b) / len(a | b)) < 0.13
-    assert minhash.with_fingerprint(docs, "text", "packed").where("size(packed) <> 32").count() == 0
+    packed = minhash.with_fingerprint(docs, "text", "packed").select("text", "packed").collect()
+    assert all(len(r["packed"]) == 32 for r in packed)
+    assert len({tuple(r["packed"]) for r in packed if r["text"] in (None, "", " \n\t ")}) == 1
 
 
 def test_chat_round_trip(spark):
