@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gradebook.functions.marks import clamp_marks, parse_marks
-from gradebook.operators import membership, mutations, sheets, validation
+from gradebook.operators import membership, mutations, results, sheets, validation
 from gradebook.scheme import DEFAULT
 from gradebook.sources import sinks
-from gradebook.sources.tables import read_changes, read_tables
+from gradebook.sources.tables import Database, read_changes, read_tables
 
 
 def whole_number_marks(spark: SparkSession, source: str) -> DataFrame:
@@ -86,6 +86,18 @@ def class_rank_changes(spark: SparkSession, source: str) -> DataFrame:
     return sheets.rank_changes(membership.class_scores(db), membership.class_scores(after))
 
 
+def mark_entry_progress(spark: SparkSession, source: str) -> DataFrame:
+    """How many marks each class still misses once all posts are applied, and its last post."""
+    db = read_tables(spark, source)
+    posts = sinks.checkpointed(mutations.last_mark_posts(read_changes(spark, source, "mark_edits")))
+    merged = sinks.checkpointed(mutations.merge_winners(db, posts))
+    after = db.with_tables(
+        component_marks=merged.select("adm_no", "subject_code", *DEFAULT.mark_columns),
+        total_marks=mutations.totals_after(db, merged),
+    )
+    return results.mark_entry_progress(after, posts)
+
+
 def refresh_totals(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Recompute every total from its components and write a new total_marks snapshot."""
     db = read_tables(spark, source)
@@ -99,14 +111,19 @@ def seed_mark_rows(spark: SparkSession, source: str, target: str | None = None)
 
     Returns the created rows.
     """
-    db = read_tables(spark, source)
     run = sinks.job_run(spark, "seed_mark_rows", target)
+    return _write_seeded(spark, read_tables(spark, source), run)
+
+
+def _write_seeded(spark: SparkSession, db: Database, run: str, **tables: DataFrame) -> DataFrame:
+    """Write mark snapshots with the missing rows added, and ``tables``; return those rows."""
     staged = f"{run}/seeded_rows.parquet"
     mutations.seed_mark_rows(db).write.mode("errorifexists").parquet(staged)
     seeded = spark.read.parquet(staged)
     sinks.write_tables(
         spark,
         {
+            **tables,
             "component_marks": db.component_marks.unionByName(seeded),
             "total_marks": db.total_marks.unionByName(
                 seeded.select("adm_no", "subject_code",
@@ -118,6 +135,19 @@ def seed_mark_rows(spark: SparkSession, source: str, target: str | None = None)
     return seeded
 
 
+def semester_promotion(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Move every student to the next semester and create the mark rows needed there.
+
+    Writes new placements, marks and totals. Returns the placements that remain, each
+    with the subjects it got new mark rows in.
+    """
+    db = read_tables(spark, source)
+    moved = mutations.promoted(db.student_class)
+    run = sinks.job_run(spark, "semester_promotion", target)
+    seeded = _write_seeded(spark, db.with_tables(student_class=moved), run, student_class=moved)
+    return mutations.with_new_subjects(spark.read.parquet(f"{run}/student_class.parquet"), seeded)
+
+
 def student_record_validation(spark: SparkSession, source: str) -> DataFrame:
     """Rejected student posts with every failed rule."""
     return validation.student_record_rejections(

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gradebook.operators import membership, reports, sheets
+from gradebook.operators import membership, reports, results, sheets, timetable
 from gradebook.sources.tables import read_tables
 
 
@@ -110,3 +110,13 @@ def single_class_sheet(
         class_scores(spark, source), subject_code, p_id, sem_number, t_id
     )
     return sheets.mark_sheet(scores)
+
+
+def student_results(spark: SparkSession, source: str) -> DataFrame:
+    """Every student's overall percentage, failed subjects and position in their cohort."""
+    return results.student_results(read_tables(spark, source))
+
+
+def series_exam_timetable(spark: SparkSession, source: str) -> DataFrame:
+    """A slot for every subject's series exam, so that no student sits two at once."""
+    return timetable.exam_slots(read_tables(spark, source))
