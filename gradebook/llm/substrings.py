@@ -22,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -188,10 +188,14 @@ def _subtrees(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.Rec
 
 def _candidates(docs: DataFrame, window: int, prefix: int) -> DataFrame:
     """Passages whose prefix is in more than one document, with the places where they occur."""
-    same = Window.partitionBy("code")
+    runs = _runs(docs.where("id IS NOT NULL"), window, prefix)
+    # Grouped minima are combined before rows move, so a passage that very many documents share is no burden.
+    shared = checkpointed(
+        runs.groupBy("code").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high").select("code")
+    )
+    release_shuffles(docs.sparkSession)
     runs = (
-        _runs(docs.where("id IS NOT NULL"), window, prefix)
-        .withColumn("low", F.min("id").over(same)).withColumn("high", F.max("id").over(same)).where("low < high")
+        runs.join(shared, "code", "left_semi")
         .groupBy("id").agg(F.collect_list(F.struct("code", "start", "count")).alias("runs"))
     )
     return (
