@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gradebook.functions.codes import code
@@ -16,68 +18,81 @@ def _pair(a: str, b: str) -> Column:
     return F.concat_ws("|", F.coalesce(F.col(a), F.lit("")), F.coalesce(F.col(b), F.lit("")))
 
 
-def _finding(df: DataFrame, table: str, rule: str, key: Column) -> DataFrame:
-    return df.select(
-        F.lit(table).alias("table_name"), F.lit(rule).alias("rule"), key.alias("row_key")
-    )
+def _findings(rows: DataFrame, rules: dict[str, Column]) -> DataFrame:
+    """One row per rule that a row breaks; ``rows`` has ``table_name`` and ``row_key``."""
+    broken = F.array_compact(F.array(*(F.when(cond, F.lit(rule)) for rule, cond in rules.items())))
+    return rows.select("table_name", F.explode(broken).alias("rule"), "row_key")
 
 
-def _duplicates(df: DataFrame, table: str, norm: list[Column], key: Column) -> DataFrame:
-    """Rows whose normalised key occurs more than once, reported by their stored key."""
-    names = [f"_k{i}" for i in range(len(norm))]
-    keyed = df.select(*[c.alias(n) for c, n in zip(norm, names)], key.alias("_row_key"))
-    repeated = keyed.groupBy(*names).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
-    hit = keyed.join(repeated.select(*names), names, "left_semi")
-    return _finding(hit, table, "duplicate_key", F.col("_row_key"))
+def _repeated(*key: str) -> Column:
+    """Whether the table has another row with this key; a key with a NULL in it repeats nothing."""
+    there = reduce(Column.__and__, (F.col(k).isNotNull() for k in key))
+    return there & (F.count(F.lit(1)).over(Window.partitionBy(*key)) > 1)
 
 
 def integrity_audit(db: Database) -> DataFrame:
-    """Orphan rows and duplicate keys across the seven tables, each finding once."""
-    students = db.student_details.select(code("adm_no").alias("_adm")).distinct()
-    subjects = db.subject.select(code("subject_code").alias("_subject")).distinct()
-    profs = db.professor.select("p_id").where(F.col("p_id").isNotNull()).distinct()
-    mark_rows = db.component_marks.select(
-        code("adm_no").alias("_adm"), code("subject_code").alias("_subject")
-    ).distinct()
-
-    def with_adm(df: DataFrame) -> DataFrame:
-        return df.withColumn("_adm", code("adm_no"))
-
-    sc, cm, tm = with_adm(db.student_class), with_adm(db.component_marks), with_adm(db.total_marks)
-    cm = cm.withColumn("_subject", code("subject_code"))
-    tm = tm.withColumn("_subject", code("subject_code"))
-    ta = db.t_assignment.withColumn("_subject", code("subject_code"))
-    t_key = F.col("t_id").cast("string")
-    findings = [
-        _finding(sc.join(students, "_adm", "left_anti"), "student_class", "unknown_student",
-                 F.col("adm_no")),
-        _finding(cm.join(students, "_adm", "left_anti"), "component_marks", "unknown_student",
-                 _pair("adm_no", "subject_code")),
-        _finding(tm.join(students, "_adm", "left_anti"), "total_marks", "unknown_student",
-                 _pair("adm_no", "subject_code")),
-        _finding(ta.join(profs, "p_id", "left_anti"), "t_assignment", "unknown_professor",
-                 t_key),
-        _finding(ta.join(subjects, "_subject", "left_anti"), "t_assignment", "unknown_subject",
-                 t_key),
-        _finding(cm.join(subjects, "_subject", "left_anti"), "component_marks",
-                 "unknown_subject", _pair("adm_no", "subject_code")),
-        _finding(tm.join(mark_rows, ["_adm", "_subject"], "left_anti"), "total_marks",
-                 "no_mark_row", _pair("adm_no", "subject_code")),
-        _duplicates(db.student_details, "student_details", [code("adm_no")], F.col("adm_no")),
-        _duplicates(db.student_class, "student_class", [code("adm_no")], F.col("adm_no")),
-        _duplicates(db.professor, "professor", [F.col("p_id")],
-                    F.col("p_id").cast("string")),
-        _duplicates(db.subject, "subject", [code("subject_code")], F.col("subject_code")),
-        _duplicates(db.t_assignment, "t_assignment", [F.col("t_id")], t_key),
-        _duplicates(db.component_marks, "component_marks",
-                    [code("adm_no"), code("subject_code")], _pair("adm_no", "subject_code")),
-        _duplicates(db.total_marks, "total_marks",
-                    [code("adm_no"), code("subject_code")], _pair("adm_no", "subject_code")),
+    """Orphan rows and duplicate keys across the seven tables, each finding once.
+
+    The four tables about students are read once and brought together by student, where
+    counts per student and per mark key settle all their rules.
+    """
+    subjects = db.subject.select(code("subject_code").alias("subject")).dropna().distinct()
+    known_subjects = subjects.withColumn("known_subject", F.lit(True))
+    known_professors = db.professor.select("p_id").dropna().distinct().withColumn("known_professor", F.lit(True))
+    no_subject = F.lit(None).cast("string")
+
+    def of_student(table: str, subject: Column, key: Column) -> DataFrame:
+        return getattr(db, table).select(
+            F.lit(table).alias("table_name"), key.alias("row_key"), code("adm_no").alias("adm"), subject.alias("subject")
+        )
+
+    people = [of_student(t, no_subject, F.col("adm_no")) for t in ("student_details", "student_class")]
+    marks = [
+        of_student(t, code("subject_code"), _pair("adm_no", "subject_code")) for t in ("component_marks", "total_marks")
     ]
-    out = findings[0]
-    for f in findings[1:]:
-        out = out.unionByName(f)
-    return out.distinct()
+    table = F.col("table_name")
+    is_mark = table.isin("component_marks", "total_marks")
+    whole_key = F.col("adm").isNotNull() & (F.col("subject").isNotNull() | ~is_mark)
+
+    def found(name: str, *key: str) -> Column:
+        return F.count_if(table == name).over(Window.partitionBy(*key)) > 0
+
+    # Dealt by student once; from the narrowest groups to the widest, one order of the rows serves all.
+    rows = (
+        reduce(DataFrame.unionByName, people + marks)
+        .join(known_subjects, "subject", "left")
+        .repartition("adm")
+        .withColumn("copies", F.count(F.lit(1)).over(Window.partitionBy("adm", "subject", "table_name")))
+        .withColumn("has_marks", found("component_marks", "adm", "subject"))
+        .withColumn("has_student", found("student_details", "adm"))
+    )
+    of_students = _findings(rows, {
+        "unknown_student": (table != "student_details") & (F.col("adm").isNull() | ~F.col("has_student")),
+        "unknown_subject": (table == "component_marks") & F.col("known_subject").isNull(),
+        "no_mark_row": (table == "total_marks") & (~whole_key | ~F.col("has_marks")),
+        "duplicate_key": whole_key & (F.col("copies") > 1),
+    })
+    assignments = (
+        db.t_assignment.select(
+            F.lit("t_assignment").alias("table_name"), F.col("t_id").cast("string").alias("row_key"),
+            "t_id", "p_id", code("subject_code").alias("subject"),
+        )
+        .withColumn("repeated", _repeated("t_id"))
+        .join(known_professors, "p_id", "left").join(known_subjects, "subject", "left")
+    )
+    of_assignments = _findings(assignments, {
+        "unknown_professor": F.col("known_professor").isNull(),
+        "unknown_subject": F.col("known_subject").isNull(),
+        "duplicate_key": F.col("repeated"),
+    })
+    professors = db.professor.select(
+        F.lit("professor").alias("table_name"), F.col("p_id").cast("string").alias("row_key"), F.col("p_id").alias("key")
+    ).withColumn("repeated", _repeated("key")).drop("key")
+    offered = db.subject.select(
+        F.lit("subject").alias("table_name"), F.col("subject_code").alias("row_key"), code("subject_code").alias("key")
+    ).withColumn("repeated", _repeated("key")).drop("key")
+    others = _findings(professors.unionByName(offered), {"duplicate_key": F.col("repeated")})
+    return of_students.unionByName(of_assignments).unionByName(others).distinct()
 
 
 def total_mismatch_audit(db: Database, scheme: Scheme = DEFAULT) -> DataFrame:

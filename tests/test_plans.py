@@ -58,3 +58,9 @@ def test_top_k_is_limited_before_the_shuffle(spark, sf0001):
 def test_class_counts_are_combined_map_side(spark, sf0001):
     plan = _executed_plan(reports.grade_bands(spark, sf0001))
     assert "partial_count" in plan
+
+
+def test_integrity_audit_reads_each_mark_table_once(spark, sf0001):
+    plan = audits.integrity_audit(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    for table in ("component_marks", "total_marks", "student_class", "student_details"):
+        assert sum("FileScan" in line and f"{table}.parquet" in line for line in plan.splitlines()) == 1
