@@ -1,214 +1,78 @@
-"""Replay of the change history: the database rebuilt day by day from the five logs.
-
-The logs are first staged once, one copy per seq, partitioned by the UTC day
-of ``submitted_at``, so each day reads only its own partition. Days are
-replayed in calendar order; within a day the batches run in a fixed order:
-subject adds, assignment adds, professor changes, student changes, removals.
-After each day the entity tables that changed are written to that day's
-snapshot folder, which cuts the plan's lineage, and the next day reads them
-from there; each written table carries its own ``_SUCCESS`` mark, and the
-final state gets a manifest.
-
-Mark edits need no daily step. They never create a mark row and only touch
-the four marks and the total of an existing one, so they commute with every
-other change: a row that survives the replay ends with the valid post that
-is last by (day, seq), and a removed row is gone whatever was posted for it.
-The replay therefore collects, day by day, the mark keys that removals
-delete (they depend on that day's placements and assignments), and applies
-all mark edits in one batch at the end, ordered by (day, seq). The result
-equals applying every day's mark edits on their own day.
-
-Student posts touch only the two student tables, which nothing but
-removals reads, so the student posts of all days between two removal days
-are applied together just before the removal (and at the end), in (day,
-seq) order, with an edit valid once its student exists by the edit's day.
-Professor posts are likewise gathered until a day with course posts (whose
-assignments need the professors as of that day) or removals: ids of adds
-follow (day, seq), an edit may name a professor added on an earlier day,
-each day's winning edit applies in day order. Both give the same tables as
-applying each day's posts on its day.
-
-The loop runs on the driver over the days with course posts or removals (at
-most one step per calendar day); all per-row work stays in Spark jobs.
+"""The change history replayed: the database as it stood on any day, and in the end.
+
+All jobs apply the posts of the five logs singly, in posting order; see
+:mod:`gradebook.operators.history` for how that is done without a step per day.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from gradebook import schemas
-from gradebook.operators import mutations, validation
+from gradebook.operators import history
 from gradebook.sources import sinks
-from gradebook.sources.tables import Database, read_changes, read_tables
+from gradebook.sources.tables import read_changes, read_tables
 
-_DAY_MICROS = 86_400_000_000
-ENTITY_LOGS = ("course_changes", "staff_changes", "roster_changes", "removals")
 
+def _versions(spark: SparkSession, source: str) -> dict[str, DataFrame]:
+    logs = {log: read_changes(spark, source, log) for log in schemas.CHANGE_LOGS}
+    return history.database_versions(read_tables(spark, source), logs)
 
-def utc_day(ts: str = "submitted_at") -> F.Column:
-    return F.date_from_unix_date(F.floor(F.unix_micros(F.col(ts)) / F.lit(_DAY_MICROS)).cast("int"))
 
+def _stored(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    return {name: spark.read.parquet(f"{folder}/{name}.parquet") for name in schemas.DATABASE}
 
-def stage_logs(spark: SparkSession, source: str, run: str) -> dict[str, DataFrame]:
-    """Write each log once, one copy per seq, partitioned by posting day; return readers."""
-    staged = {}
-    for log in schemas.CHANGE_LOGS:
-        path = f"{run}/logs/{log}"
-        (
-            validation.one_per_seq(read_changes(spark, source, log))
-            .withColumn("day", utc_day())
-            .write.mode("errorifexists")
-            .partitionBy("day")
-            .parquet(path)
-        )
-        schema = T.StructType([*schemas.CHANGE_LOGS[log].fields, T.StructField("day", T.DateType())])
-        staged[log] = spark.read.schema(schema).parquet(path)
-    return staged
 
+def _write_final(spark: SparkSession, versions: dict[str, DataFrame], folder: str) -> dict[str, int | None]:
+    final = {name: history.as_of(table).select(*schemas.DATABASE[name].names) for name, table in versions.items()}
+    return sinks.write_tables(spark, final, folder)
 
-def replay_entities(
-    db: Database, steps: list[tuple[str, DataFrame]]
-) -> tuple[dict[str, DataFrame], mutations.RemovalBatch | None]:
-    """Apply one step's batches in order; return the changed tables and the removal batch.
 
-    Course and removal posts are one day's; professor and student posts may
-    span several days and keep their ``day`` column for ordering.
-    """
-    changed: dict[str, DataFrame] = {}
-
-    def update(tables: dict[str, DataFrame]) -> None:
-        nonlocal db
-        changed.update(tables)
-        db = db.with_tables(**tables)
-
-    removal = None
-    for log, posts in steps:
-        if log == "course_changes":
-            posts = posts.drop("day")
-            update(mutations.apply_subject_adds(db, posts).tables)
-            update(mutations.apply_assignment_adds(db, posts).tables)
-        elif log == "staff_changes":
-            update(mutations.apply_professor_changes(db, posts).tables)
-        elif log == "roster_changes":
-            update(mutations.apply_student_changes(db, posts).tables)
-        elif log == "removals":
-            removal = mutations.apply_removals(db, posts.drop("day"))
-            update({k: v for k, v in removal.tables.items()
-                    if k not in ("component_marks", "total_marks")})
-    return changed, removal
+def database_history(spark: SparkSession, source: str) -> DataFrame:
+    """Every version of every row of the seven tables, with the days it stood."""
+    return history.in_one_table(_versions(spark, source), "version", "valid_from", "valid_to")
+
+
+def final_database_state(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """The seven tables after all posts, also written as one snapshot."""
+    run = sinks.job_run(spark, "final_database_state", target)
+    _write_final(spark, _versions(spark, source), run)
+    tables = _stored(spark, run)
+    keys = {"professor": "p_id", "subject": "subject_code", "t_assignment": "t_id"}
+    for name, table in tables.items():
+        key = ["adm_no", "subject_code"] if name in ("component_marks", "total_marks") else [keys.get(name, "adm_no")]
+        tables[name] = table.withColumn("row_key", F.concat_ws("|", *(F.col(c).cast("string") for c in key)))
+    return history.in_one_table(tables)
 
 
 def replay_change_history(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Replay every log day by day; return the rows of each table written per day.
+    """Write the history of each table and the final snapshot; return each table's size day by day.
 
-    The final state is in ``<run>/final``: all seven tables, with a manifest.
+    ``<run>/history`` has the versions of each table, from which
+    :func:`gradebook.operators.history.as_of` reads any day; ``<run>/final`` the
+    tables after all posts. Returned are ``day`` (yyyy-mm-dd, or ``final``),
+    ``table_name`` and ``row_count`` at the end of each day on which rows came or went.
     """
     run = sinks.job_run(spark, "replay_change_history", target)
-    staged = stage_logs(spark, source, run)
-    per_day = None
-    for log in ENTITY_LOGS:
-        part = staged[log].select("day").distinct().withColumn("log", F.lit(log))
-        per_day = part if per_day is None else per_day.unionByName(part)
-    # One row per (day, log) with posts: bounded by the calendar days of the period.
-    schedule: dict = {}
-    for row in per_day.collect():
-        schedule.setdefault(row["day"], set()).add(row["log"])
-
-    db = read_tables(spark, source)
-    removed_students = f"{run}/removed/students"
-    lost_marks = f"{run}/removed/class_marks"
-    pending_roster: list = []
-    pending_staff: list = []
-    days = sorted(schedule)
-
-    def of_days(log: str, chosen: list) -> DataFrame:
-        return staged[log].where(F.col("day").isin(*chosen))
-
-    for i, day in enumerate(days):
-        logs = schedule[day]
-        last = i == len(days) - 1
-        has_course, has_removal = "course_changes" in logs, "removals" in logs
-        steps: list[tuple[str, DataFrame]] = []
-        # Assignment adds need the professors as of the day's start, so
-        # professor posts of earlier days are applied before the day's courses.
-        if has_course:
-            if pending_staff:
-                steps.append(("staff_changes", of_days("staff_changes", pending_staff)))
-                pending_staff = []
-            steps.append(("course_changes", of_days("course_changes", [day])))
-        if "staff_changes" in logs:
-            pending_staff.append(day)
-        if "roster_changes" in logs:
-            pending_roster.append(day)
-        # Removals need every table as of the removal, and the end needs all.
-        if has_removal or last:
-            if pending_staff:
-                steps.append(("staff_changes", of_days("staff_changes", pending_staff)))
-                pending_staff = []
-            if pending_roster:
-                steps.append(("roster_changes", of_days("roster_changes", pending_roster)))
-                pending_roster = []
-            if has_removal:
-                steps.append(("removals", of_days("removals", [day])))
-        if not steps:
-            continue
-        changed, removal = replay_entities(db, steps)
-        folder = f"{run}/days/day={day.isoformat()}"
-        if removal is not None:
-            removal.removed_students.write.mode("append").parquet(removed_students)
-            removal.lost_marks.write.mode("append").parquet(lost_marks)
-        sinks.write_tables(spark, changed, folder, count=False, manifest=False)
-        db = db.with_tables(**{
-            name: spark.read.schema(schemas.DATABASE[name]).parquet(f"{folder}/{name}.parquet")
-            for name in changed
-        })
-
-    students = spark.createDataFrame([], "_adm STRING")
-    lost = spark.createDataFrame([], "_adm STRING, _subject STRING")
-    if any("removals" in logs for logs in schedule.values()):
-        students = spark.read.parquet(removed_students)
-        lost = spark.read.parquet(lost_marks)
-    marks_db = db.with_tables(
-        component_marks=mutations.without_removed_marks(db.component_marks, students, lost),
-        total_marks=mutations.without_removed_marks(db.total_marks, students, lost),
-    )
-    wins = mutations.winning_mark_posts(staged["mark_edits"], order=("day", "seq"))
-    merged = mutations.merge_winners(marks_db, wins)
-    final = f"{run}/final"
-    merged_path = f"{run}/marks_after_replay.parquet"
-    merged.write.mode("errorifexists").parquet(merged_path)
-    merged = spark.read.parquet(merged_path)
-    final_tables = {
-        **{name: df for name, df in db.tables().items()
-           if name not in ("component_marks", "total_marks")},
-        "component_marks": merged.select("adm_no", "subject_code", *schemas.MARK_COLUMNS),
-        "total_marks": mutations.totals_after(marks_db, merged),
-    }
-    counts = sinks.write_tables(spark, final_tables, final)
+    sinks.write_tables(spark, _versions(spark, source), f"{run}/history", count=False)
+    versions = _stored(spark, f"{run}/history")
+    counts = _write_final(spark, versions, f"{run}/final")
     # The run as a whole is complete once the final state is written.
     sinks.write_manifest(spark, run, counts)
-    return daily_row_counts(spark, run)
-
-
-def daily_row_counts(spark: SparkSession, run: str) -> DataFrame:
-    """Rows of every table written on each replayed day, and of the final state."""
-    parts = []
-    for name in schemas.DATABASE:
-        days = sinks.if_written(
-            lambda: spark.read.option("basePath", f"{run}/days").parquet(
-                f"{run}/days/day=*/{name}.parquet"
-            )
-        )
-        if days is None:
-            continue
-        parts.append(days.groupBy(F.col("day").cast("string").alias("day")).agg(
-            F.count(F.lit(1)).alias("row_count")).withColumn("table_name", F.lit(name)))
-    manifest = spark.read.schema("table_name STRING, row_count BIGINT").json(
-        f"{run}/final/{sinks.MANIFEST}"
-    ).withColumn("day", F.lit("final"))
-    out = manifest
-    for p in parts:
-        out = out.unionByName(p)
-    return out.select("day", "table_name", "row_count")
+    final = spark.createDataFrame([("final", *row) for row in counts.items()], "day STRING, table_name STRING, row_count BIGINT")
+    return daily_row_counts(versions).unionByName(final)
+
+
+def daily_row_counts(versions: dict[str, DataFrame]) -> DataFrame:
+    """Rows of each table at the end of each day on which its number of rows changed."""
+    changes = None
+    for name, table in versions.items():
+        came = table.select(F.col("valid_from").alias("day"), F.lit(1).alias("more"))
+        went = table.where("valid_to IS NOT NULL").select(F.col("valid_to").alias("day"), F.lit(-1).alias("more"))
+        part = came.unionByName(went).groupBy("day").agg(F.sum("more").alias("more")).withColumn("table_name", F.lit(name))
+        changes = part if changes is None else changes.unionByName(part)
+    # One row per table and day: bounded by the calendar.
+    so_far = Window.partitionBy("table_name").orderBy(F.col("day").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, 0)
+    sizes = changes.withColumn("row_count", F.sum("more").over(so_far)).where("day IS NOT NULL AND more <> 0")
+    return sizes.select(F.col("day").cast("string").alias("day"), "table_name", "row_count")
