@@ -12,6 +12,7 @@ place by that number.
 from __future__ import annotations
 
 import json
+import re
 import zlib
 from collections import Counter, defaultdict
 from collections.abc import Iterator
@@ -41,11 +42,22 @@ class _SpaceRun(Exception):
 
 
 class ByteTokenizer:
-    """Ids of a byte-level BPE tokenizer file, with a bounded memo of words."""
+    """Ids of a byte-level BPE tokenizer file, with a bounded memo of words.
+
+    Where a text holds one of the file's added tokens, that is a single id, and the
+    text before and after it is encoded on its own.
+    """
 
     def __init__(self, path: str):
         with open(path, encoding="utf-8") as file:
-            vocabulary = json.load(file)["model"]["vocab"]
+            content = json.load(file)
+        vocabulary, added = content["model"]["vocab"], content.get("added_tokens") or []
+        if any(token.get(rule) for token in added for rule in ("single_word", "lstrip", "rstrip")):
+            raise ValueError(f"{path} has added tokens that depend on the text around them")
+        self._added = {token["content"]: _packed([token["id"]]) for token in added}
+        # Of two that start at one place, the longer is meant.
+        longest_first = sorted(self._added, key=len, reverse=True)
+        self._borders = re.compile(f"({'|'.join(map(re.escape, longest_first))})") if added else None
         plain = [b for b in range(256) if chr(b).isprintable() and b not in (0x20, 0xAD)]
         byte = {chr(b): b for b in plain}
         byte |= {chr(_SHIFTED + k): b for k, b in enumerate(b for b in range(256) if b not in plain)}
@@ -61,6 +73,16 @@ class ByteTokenizer:
 
     def encode(self, text: str) -> bytes:
         """Ids of ``text`` as little-endian 32-bit integers."""
+        if self._borders is None:
+            return self._plain(text)
+        first, *others = self._borders.split(text)
+        parts = [self._plain(first)]
+        for token, after in zip(others[::2], others[1::2]):
+            parts += self._added[token], self._plain(after)
+        return b"".join(parts)
+
+    def _plain(self, text: str) -> bytes:
+        """Ids of a text without added tokens."""
         # A space between two other characters always starts a token, so words are encoded one by one.
         first, *words = text.split(" ")
         if not first[-1:].isspace():

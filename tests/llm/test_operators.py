@@ -35,7 +35,8 @@ def _texts() -> list[str | None]:
     near = " ".join([*words[:60], "changed", *words[61:]])
     shared = _prose(30)
     return [None, "", " \n\t ", "one", "one", base, base, near, _prose(40) + " " + shared + "\n" + _prose(5),
-            shared + " " + _prose(20), _prose(5000), "word " * 3000, "naïve  façade 日本語 😀\x00", "x" * 70_000, shared]
+            shared + " " + _prose(20), _prose(5000), "word " * 3000, "naïve  façade 日本語 😀\x00", "x" * 70_000, shared,
+            "a <|endoftext|> b<|endoftext|><|endoftext|>\n c <|endoftext| <|"]
 
 
 @pytest.fixture(scope="module")
@@ -158,7 +159,6 @@ def test_packing_is_gapless_whole_and_tight(docs, none):
     tokenizers = pytest.importorskip("tokenizers")
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     reference = tokenizers.Tokenizer.from_file(path)
-    reference.encode_special_tokens = True
     rows = packing.pack(packing.token_pieces(docs, path, 256, with_ids=True), 256, ["doc_id", "piece", "ids_crc32"]).collect()
     by_sequence: dict = {}
     for r in rows:
