@@ -15,22 +15,26 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gradebook.llm.samples import sampled
 from gradebook.llm.words import blocks, utf8
 from gradebook.sources.sinks import checkpointed
 
-# Documents the text model is fitted on, at most, and their longest text.
-SAMPLE = 4_000
-SAMPLE_CHARS = 20_000
+# Documents of each language that the text model is fitted on, about, and how much of each text.
+SAMPLE = 1_000
+SAMPLE_CHARS = 5_000
+# Languages looked up at a time; bounds the temporary arrays, which take 4 bytes for each and byte of text.
+_AT_ONCE = 8
 _CODES = 1 << 16
 # Neighbouring groups of bytes overlap, so each counts as a third of an observation; and no text
 # counts more than so many, or nothing else would ever matter.
 _EVIDENCE, _MOST = 1 / 3, 300
 # Rows that a prior is worth against what a host, suffix or declaration was seen with.
 _PRIOR_ROWS = 5.0
-# A text is in no known language if its groups are on average so much less likely than usual.
-# Short texts and those with some numbers or names in them pass.
+# A text is strange to a language if its groups are on average so much less likely than usual, or
+# closer to groups never seen, and in no known language if it is strange to all. Short texts and
+# those with some numbers or names in them pass.
 _STRANGE, _LEAST = 6.0, 100
+# Mean log likelihood in a language that a text is strange to: less than any that is counted.
+_FOREIGN = -30.0
 
 
 def _groups(data: np.ndarray) -> np.ndarray:
@@ -49,9 +53,14 @@ class TextModel:
         for text, language in zip(texts.to_pylist(), languages):
             data = np.frombuffer(f" {text} ".encode(), dtype=np.uint8)
             counts[self.languages.index(language)] += np.bincount(_groups(data), minlength=_CODES)
-        self._log = np.log(counts / counts.sum(axis=1, keepdims=True)).T.astype(np.float32).copy()
-        # What a group of the language itself is worth on average.
-        self.usual = np.array([(np.exp(x) * x).sum() for x in self._log.T.astype(np.float64)])
+        logs = np.log(counts / counts.sum(axis=1, keepdims=True))
+        self._log = logs.T.astype(np.float32).copy()
+        # What a group of the language itself is worth on average, and one that it never had. With
+        # little text these are close, and a language without any knows no text.
+        seen = counts - 0.01
+        usual = (seen * logs).sum(axis=1) / np.maximum(seen.sum(axis=1), 1)
+        never = np.log(0.01 / counts.sum(axis=1))
+        self.least = np.where(seen.sum(axis=1) > 0.5, np.maximum(usual - _STRANGE, (usual + never) / 2), 0.0)
 
     def log_likelihoods(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Mean log likelihood of each text's groups in each language, and how many there are."""
@@ -60,21 +69,32 @@ class TextModel:
         means = np.zeros((len(texts), len(self.languages)))
         full = np.flatnonzero(sizes)
         if len(full):
-            logs = self._log[_groups(data)]
+            groups = _groups(data)
             # Groups that reach over a text's end are left out by ending two bytes earlier.
             edges = np.stack((offsets[full], offsets[full] + sizes[full]), axis=1).ravel()
-            inside = np.add.reduceat(np.concatenate((logs, np.zeros((1, logs.shape[1]), np.float32))), edges, axis=0, dtype=np.float64)[::2]
-            means[full] = inside / sizes[full][:, None]
+            for k in range(0, len(self.languages), _AT_ONCE):
+                logs = self._log[:, k : k + _AT_ONCE][groups]
+                inside = np.add.reduceat(np.concatenate((logs, np.zeros((1, logs.shape[1]), np.float32))), edges, axis=0, dtype=np.float64)[::2]
+                means[full, k : k + _AT_ONCE] = inside / sizes[full][:, None]
         return means, sizes
 
 
 def fit(docs: DataFrame, key: str = "doc_id", text: str = "text", language: str = "lang") -> TextModel:
-    """Fit on a bounded sample of documents of known language; without any, all texts are in "und"."""
-    known = docs.where(F.col(language).isNotNull() & (F.length(text) <= SAMPLE_CHARS))
-    rows = sampled(known.select(key, text, language), known.select(key), key, SAMPLE).toArrow()
+    """Fit on a bounded sample of each language's documents; without any, all texts are in "und".
+
+    However rare a language is, it is known to the model. Copies count once.
+    """
+    known = docs.where(F.col(language).isNotNull() & F.col(text).isNotNull()).select(
+        F.col(language).alias("language"), F.substring(text, 1, SAMPLE_CHARS).alias("text"), F.xxhash64(key, text).alias("mark")
+    )
+    # One row per language. Its documents are chosen by hash, at a rate that takes all of a rare one.
+    sizes = known.groupBy("language").agg(F.approx_count_distinct("mark").alias("size"))
+    rates = sizes.select("language", (F.lit(SAMPLE) / F.col("size")).alias("rate"))
+    chosen = known.join(F.broadcast(rates), "language").where(F.pmod("mark", F.lit(1_000_000_007)) < F.col("rate") * 1_000_000_007)
+    rows = chosen.groupBy("language", "mark").agg(F.first("text").alias("text")).orderBy("language", "mark").toArrow()
     if not len(rows):
         return TextModel(pa.array([""]), ["und"])
-    return TextModel(rows[text], rows[language].to_pylist())
+    return TextModel(rows["text"], rows["language"].to_pylist())
 
 
 def text_evidence(model: TextModel, text: str) -> Column:
@@ -88,8 +108,9 @@ def text_evidence(model: TextModel, text: str) -> Column:
         out = []
         for _, part in blocks(texts):
             means, sizes = model.log_likelihoods(part)
-            strange = (sizes > _LEAST) & ((means - model.usual).max(axis=1) < -_STRANGE)
-            scores = means * (np.minimum(sizes, _MOST) * _EVIDENCE)[:, None]
+            foreign = (sizes > _LEAST)[:, None] & (means < model.least)
+            strange = foreign.all(axis=1)
+            scores = np.where(foreign, _FOREIGN, means) * (np.minimum(sizes, _MOST) * _EVIDENCE)[:, None]
             out += [None if odd else row for odd, row in zip(strange, scores.tolist())]
         return pa.array(out, pa.list_(pa.float64()))
 

@@ -277,6 +277,18 @@ def test_language_fuses_text_and_address(spark, docs, none):
     assert language.identify(none, language.fit(none), "text").count() == 0
 
 
+def test_rare_languages_are_known(spark, monkeypatch):
+    monkeypatch.setattr(language, "SAMPLE", 20)
+    common = [(n, f"{_prose(20)} {n}", "aa") for n in range(3000)]
+    rare = [(5000, "grüßt drösk " * 3000, "bb"), (None, "Ж щю " * 40, "cc"), (5001, "", "dd"), (5002, "qui", "ee")]
+    frame = spark.createDataFrame(common + rare, "doc_id long, text string, lang string")
+    model = language.fit(frame)
+    assert model.languages == ["aa", "bb", "cc", "dd", "ee"]
+    texts = spark.createDataFrame([*rare[:2], (1, "日本語 " * 90, "none"), (2, _prose(200), "aa")], frame.schema)
+    got = {r["lang"]: r["language"] for r in language.identify(texts, model, "text").collect()}
+    assert got == {"bb": "bb", "cc": "cc", "none": None, "aa": "aa"}
+
+
 def test_licence_statements(spark, docs):
     model = licences.LicenceModel([_prose(12) for _ in range(500)])
     assert model.classify("Released under the MIT License.")[0] == "mit"
