@@ -1,11 +1,12 @@
 """Licence statements in documents, found by a trained paragraph classifier.
 
-Each paragraph (a line of text) is classified by its words and word pairs with sparse
-multinomial logistic regression. Besides the licence families there is a class for
+Each line, and each run of neighbouring lines of a paragraph that could hold a wrapped
+statement, is classified by its words and word pairs with sparse multinomial logistic
+regression. Besides the licence families there is a class for
 ordinary text and one for licence statements of no known family. The classifier's
 confidence is calibrated on held-out variants of the templates; an unsure or
-unconfirmed family counts as unknown. A family is confirmed if the paragraph has most
-words of one of its templates, in order.
+unconfirmed family counts as unknown. A family is confirmed if the lines have most words
+of one of its templates, in order. Of runs that overlap, the best confirmed one counts.
 """
 
 from __future__ import annotations
@@ -28,6 +29,8 @@ ORDINARY, UNKNOWN = "none", "unknown"
 # Share of a template's words that must follow in order, and least calibrated probability.
 CONFIRMED, SURE = 0.75, 0.5
 _VARIANTS = 60
+# Runs of lines grow until they have so many words, more than any template.
+_SPAN = 40
 _WORD = re.compile(r"[a-z]+|\d+(?:\.\d+)?")
 
 # How documents state each family's licences.
@@ -142,7 +145,9 @@ class LicenceModel:
 
     def classify(self, paragraph: str) -> tuple[str, float, float] | None:
         """Family, its probability and template agreement; None for ordinary text."""
-        words = _tokens(paragraph)
+        return self._classified(_tokens(paragraph))
+
+    def _classified(self, words: list[str]) -> tuple[str, float, float] | None:
         if self._words.isdisjoint(words):
             return None
         chances = _softmax(self._vector(words)[None, :] @ self._weights / self._temperature)[0]
@@ -155,6 +160,33 @@ class LicenceModel:
             return UNKNOWN, chance, agreement
         return family, chance, agreement
 
+    def statements(self, text: str) -> list[tuple[int, str, float, float, str]]:
+        """First line, family, probability, agreement and wording of each statement, in order."""
+        lines = text.split("\n")
+        words = [_tokens(line) for line in lines]
+        found = [(n, n + 1, result) for n, w in enumerate(words) if (result := self._classified(w))]
+        # A statement starts and ends in lines with words that tell, alone or with the next line's first.
+        tells = [any(g in self._column for g in _grams(w + after[:1])) for w, after in zip(words, [*words[1:], []])]
+        alone = {n for n, _, _ in found}
+        for start in range(len(lines)):
+            if not (tells[start] and words[start]):
+                continue
+            run, end = words[start], start + 1
+            while end < len(lines) and words[end] and len(run) < _SPAN:
+                run, end = run + words[end], end + 1
+                if (tells[end - 1] or tells[end - 2]) and (result := self._classified(run)):
+                    if result[0] != UNKNOWN or result[1] >= SURE and alone.isdisjoint(range(start, end)):
+                        found.append((start, end, result))
+        # Confirmed families first, then what agrees best in the fewest lines.
+        found.sort(key=lambda f: (f[2][0] == UNKNOWN, -f[2][2] * (f[2][0] != UNKNOWN), f[1] - f[0], f[0]))
+        taken: set[int] = set()
+        out = []
+        for start, end, result in found:
+            if taken.isdisjoint(range(start, end)):
+                taken.update(range(start, end))
+                out.append((start, *result, "\n".join(lines[start:end])))
+        return sorted(out)
+
     @staticmethod
     def _agreement(words: list[str], template: list[str]) -> float:
         match = SequenceMatcher(None, words, template, autojunk=False)
@@ -184,12 +216,9 @@ def statements_column(model: LicenceModel, text: str) -> Column:
     @F.arrow_udf(kind)
     def statements(texts: pa.Array) -> pa.Array:
         out = []
+        names = ("line", "family", "probability", "agreement", "paragraph")
         for value in texts.to_pylist():
-            found = []
-            for number, line in enumerate((value or "").split("\n")):
-                if result := model.classify(line):
-                    found.append(dict(zip(("line", "family", "probability", "agreement", "paragraph"), (number, *result, line))))
-            out.append(found)
+            out.append([dict(zip(names, found)) for found in model.statements(value or "")])
         fields = [("line", pa.int32()), ("family", pa.string()), ("probability", pa.float64()), ("agreement", pa.float64()), ("paragraph", pa.string())]
         return pa.array(out, pa.list_(pa.struct(fields)))
 

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import os
 import random
+import textwrap
 from collections import Counter
 
 import numpy as np
@@ -300,6 +301,25 @@ def test_licence_statements(spark, docs):
     assert found.where("size(found) > 0").count() == 0
 
 
+# The opening of each licence's standard notice.
+NOTICES = {
+    "mit": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the \"Software\"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:",
+    "bsd": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:",
+    "gpl": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
+}
+
+
+@pytest.mark.parametrize("width", [40, 72, 1000])
+@pytest.mark.parametrize("family", NOTICES)
+def test_wrapped_licence_notices(family, width):
+    model = licences.LicenceModel([_prose(12) for _ in range(500)])
+    notice = textwrap.fill(NOTICES[family], width)
+    found = model.statements(f"{_prose(9)}\n{_prose(9)}\n{notice}\n\n{_prose(9)}\nReleased under the Bonzo License.")
+    assert [f[0] for f in found if f[1] == family] == [2]
+    assert {f[1] for f in found} == {family, licences.UNKNOWN}
+    assert found[-1][4] == "Released under the Bonzo License."
+
+
 def test_pipeline_stages_keep_columns_and_take_odd_rows(spark, tmp_path):
     good = [(n, "\n".join(_line(True) for _ in range(6)), "en", "s", 0) for n in range(30)]
     bad = [(n, "\n".join(_line(False) for _ in range(6)), "en", "s", 0) for n in range(30, 50)]
