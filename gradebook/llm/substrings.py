@@ -1,4 +1,4 @@
-"""Removing passages that repeat across documents, with prefix-partitioned suffix trees.
+"""Removing passages that repeat across documents, by sorted windows partitioned by prefix.
 
 A passage of ``window`` words is repeated if it also starts in a document with a
 smaller id. Only suffixes that can take part in a repeat are compared:
@@ -9,9 +9,8 @@ smaller id. Only suffixes that can take part in a repeat are compared:
 2. Rows whose prefix is in one document only cannot repeat and go. The others fetch
    their words, and equal passages are merged, keeping the smallest id.
 3. Suffixes under one prefix meet in one task. Longer prefixes split them further
-   until a part fits in memory; each part becomes a subtree, held as its sorted
-   suffixes and the lengths of their common prefixes. The subtree's nodes of at
-   least ``window`` words are the repeats; each knows its smallest id.
+   until a part fits in memory; each part is sorted by the first ``window`` words.
+   Suffixes equal in these are the repeats; each group knows its smallest id.
 4. The repeats go back to every place where they occur.
 """
 
