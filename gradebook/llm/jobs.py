@@ -10,7 +10,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gradebook.llm import language, licences, packing, pieces, quality, simhash, substrings, vectors
+from gradebook.llm import (
+    divergence, language, licences, packing, phrases, pieces, quality, simhash, substrings, vectors, whitening,
+)
 
 SEQUENCE_TOKENS = 2048
 
@@ -89,3 +91,25 @@ def page_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     model = language.fit(_table(spark, sf_dir, "documents"))
     pages = language.page_evidence(_table(spark, sf_dir, "pages"))
     return language.identify(pages, model, "text", "declared", "suffix", "host").drop("text")
+
+
+def document_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's counts and whether it is long, varied and typical enough to keep."""
+    docs = _table(spark, sf_dir, "documents")
+    judged = divergence.judged(docs, divergence.fit(docs))
+    failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+    return judged.withColumn("base_failed", failed).withColumn("kept", ~F.col("base_failed") & F.col("typical"))
+
+
+def phrase_collocations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 2,000 most telling phrases of two or three words in every language."""
+    return phrases.collocations(_table(spark, sf_dir, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every embedding along the first 32 principal components, one row each, in units of 1/64."""
+    embeddings = _table(spark, sf_dir, "embeddings").select("vec_id", whitening.whole_numbers("embedding", 64, 1_000_000).alias("x"))
+    places = F.posexplode(F.arrays_zip("whitened", "explained")).alias("at", "place")
+    return whitening.whiten(embeddings).select("vec_id", "n", "deviation", "identity_error", places).select(
+        "vec_id", (F.col("at") + 1).alias("component"), "n", "deviation", "place.whitened", "place.explained", "identity_error"
+    )
