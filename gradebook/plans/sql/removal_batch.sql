@@ -3,7 +3,8 @@ WITH req AS (
     FROM removals ORDER BY seq
 ), students AS (SELECT DISTINCT tg AS adm FROM req WHERE k = 'student'
              AND tg IN (SELECT upper(trim(adm_no)) FROM student_details)),
-profs AS (SELECT DISTINCT CASE WHEN regexp_full_match(tg, '[+-]?[0-9]+') THEN TRY_CAST(tg AS BIGINT) END AS p FROM req WHERE k = 'professor'),
+profs AS (SELECT DISTINCT CASE WHEN regexp_full_match(tg, '[+-]?[0-9]+') THEN TRY_CAST(tg AS BIGINT) END AS p FROM req WHERE k = 'professor'
+          INTERSECT SELECT p_id FROM professor),
 tas AS (SELECT DISTINCT CASE WHEN regexp_full_match(tg, '[+-]?[0-9]+') THEN TRY_CAST(tg AS BIGINT) END AS t FROM req WHERE k = 'assignment'),
 gone_ta AS (
     SELECT * FROM t_assignment
