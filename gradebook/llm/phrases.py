@@ -30,11 +30,13 @@ from gradebook.sources.sinks import checkpointed
 
 UNKNOWN_LANGUAGE = "und"
 # Phrases in one trie; more are counted with further tries, one pass over the texts each.
-TRIE_PHRASES = 2_000_000
+TRIE_PHRASES = 1_000_000
 # Bits of the bitmap that tells which phrases of one length may be frequent (16 MB).
 FILTER_BITS = 27
 # A word's number is spelt with so many digits, so that no trie node has many children.
 DIGITS = 3
+# Trie nodes placed at a time, which bounds the temporary arrays.
+_TOGETHER = 100_000
 
 # Letters in lower case; white space and the marks that end a piece of text as spaces.
 _PLAIN = np.arange(256, dtype=np.uint8)
@@ -133,51 +135,52 @@ class DoubleArray:
         self.phrases = phrases
         self.alphabet = np.unique(phrases[phrases != 0])
         self.radix = int(np.ceil((len(self.alphabet) + 1) ** (1 / DIGITS))) + 1
-        codes = self._digits(np.searchsorted(self.alphabet, phrases))
-        node = np.zeros(len(phrases), dtype=np.int64)
-        edges, nodes = [], 1
-        for k in range(phrases.shape[1]):
-            there = np.flatnonzero(phrases[:, k])
-            for digit in codes:
-                keys, child = np.unique(node[there] * self.radix + digit[there, k], return_inverse=True)
-                edges.append(keys)
+        node = np.zeros(len(phrases), dtype=np.int32)
+        parents, digits, nodes = [], [], 1
+        for column in phrases.T:
+            there = np.flatnonzero(column)
+            for digit in self._digits(np.searchsorted(self.alphabet, column[there]).astype(np.int32)):
+                keys, child = np.unique(node[there].astype(np.int64) * self.radix + digit, return_inverse=True)
+                parents.append((keys // self.radix).astype(np.int32))
+                digits.append((keys % self.radix).astype(np.int32))
                 node[there] = nodes + child
                 nodes += len(keys)
-        slots = self._place(np.concatenate(edges), nodes)
+        slots = self._place(np.concatenate(parents), np.concatenate(digits), nodes)
         self.accepts = np.full(len(self.base), -1, dtype=np.int32)
         self.accepts[slots[node]] = np.arange(len(phrases))
 
-    def _digits(self, codes: np.ndarray) -> list[np.ndarray]:
-        return [codes // self.radix**k % self.radix for k in range(DIGITS)]
+    def _digits(self, codes: np.ndarray) -> Iterator[np.ndarray]:
+        return (codes // self.radix**k % self.radix for k in range(DIGITS))
 
-    def _place(self, edges: np.ndarray, nodes: int) -> np.ndarray:
+    def _place(self, parent: np.ndarray, digit: np.ndarray, nodes: int) -> np.ndarray:
         """Choose every node's base so that no two children share a slot; returns the nodes' slots."""
         generator = np.random.default_rng(1)
-        parent, digit = np.divmod(edges, self.radix)
-        family = np.flatnonzero(np.concatenate(([True], parent[1:] != parent[:-1]))) if len(edges) else np.zeros(0, np.int64)
-        sizes = np.diff(np.append(family, len(edges)))
-        free = np.ones(3 * nodes + 2 * self.radix, dtype=bool)
+        family = np.flatnonzero(np.concatenate(([True], parent[1:] != parent[:-1]))).astype(np.int32)
+        sizes = np.diff(np.append(family, len(parent)))
+        classes = np.frexp(sizes)[1]
+        free = np.ones(2 * nodes + 2 * self.radix, dtype=bool)
         free[0] = False
-        base, slots = np.zeros(nodes, dtype=np.int64), np.zeros(nodes, dtype=np.int64)
+        base, slots = np.zeros(nodes, dtype=np.int32), np.zeros(nodes, dtype=np.int32)
         # Large families first, those of like size together; all that fit at a random place stay there.
-        for size in np.unique(np.frexp(sizes)[1])[::-1]:
-            left = np.flatnonzero(np.frexp(sizes)[1] == size)
-            while len(left):
-                start = generator.integers(1, len(free) - self.radix, len(left))
+        for size in np.unique(classes)[::-1]:
+            waiting = np.flatnonzero(classes == size).astype(np.int32)
+            while len(waiting):
+                left, waiting = waiting[:_TOGETHER], waiting[_TOGETHER:]
+                start = generator.integers(1, len(free) - self.radix, len(left), dtype=np.int32)
                 of = np.repeat(np.arange(len(left)), sizes[left])
-                first = np.concatenate(([0], np.cumsum(sizes[left])[:-1]))
+                first = np.cumsum(sizes[left]) - sizes[left]
                 members = np.arange(len(of)) - first[of] + family[left][of]
                 want = start[of] + digit[members]
-                claim = np.full(len(free), -1, dtype=np.int64)
-                claim[want] = of
-                fits = np.logical_and.reduceat(free[want] & (claim[want] == of), first)
+                unclaimed = np.zeros(len(of), dtype=bool)
+                unclaimed[np.unique(want, return_index=True)[1]] = True
+                fits = np.logical_and.reduceat(free[want] & unclaimed, first)
                 done = fits[of]
                 free[want[done]] = False
                 base[parent[family[left[fits]]]] = start[fits]
                 slots[members[done] + 1] = want[done]  # edges are numbered like their children
                 if fits.sum() * 20 < len(left):
-                    free = np.append(free, np.ones(len(free) // 4 + len(of), dtype=bool))
-                left = left[~fits]
+                    free = np.append(free, np.ones(len(free) // 8 + len(of), dtype=bool))
+                waiting = np.append(waiting, left[~fits])
         self.base, self.check = np.zeros(len(free), dtype=np.int32), np.full(len(free), -1, dtype=np.int32)
         self.base[slots] = base
         self.check[slots[1:]] = slots[parent]
@@ -187,7 +190,7 @@ class DoubleArray:
         """The number of each phrase found, as often as it occurs."""
         code = np.minimum(np.searchsorted(self.alphabet, hashes), len(self.alphabet) - 1)
         known = self.alphabet[code] == hashes
-        digits = self._digits(code)
+        digits = list(self._digits(code))
         first, found = np.flatnonzero(known), []
         state = np.zeros(len(first), dtype=np.int32)
         for k in range(self.phrases.shape[1]):
