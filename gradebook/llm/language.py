@@ -114,7 +114,8 @@ def text_evidence(model: TextModel, text: str) -> Column:
             out += [None if odd else row for odd, row in zip(strange, scores.tolist())]
         return pa.array(out, pa.list_(pa.float64()))
 
-    return evidence(F.col(text))
+    # Marked so, Spark computes it once for a filter and the columns after it, not once for each.
+    return evidence.asNondeterministic()(F.col(text))
 
 
 def _shares(languages: int, counts: str, prior: Column) -> Column:
