@@ -28,11 +28,12 @@ from gradebook.llm.memo import Memo
 from gradebook.llm.words import blocks
 
 SPACE = "▁"
-# Words and pairs of pieces a worker remembers; both memos start anew when full.
+# Words and pairs of pieces a worker remembers.
 MEMO_WORDS = 500_000
-MEMO_PAIRS = 500_000
+MEMO_PAIRS = 600_000
 _LONG = 64
 NEVER = float("-inf")
+_LETTER, _MARKS = "[A-Za-zÀ-ÖØ-öø-ɏ]", ".,;:!?\n"
 _RUN = re.compile(f"{SPACE}+[^{SPACE}]*")
 
 
@@ -59,11 +60,14 @@ class PieceModel:
                 self._bytes[i] = piece.replace(SPACE, " ").encode()
                 self._longest.add_word(piece, i)
         self._longest.make_automaton()
-        # Marks that never go on after another character are encoded apart from the word before them.
-        self._closing = "".join(c for c in ".,;:!?\n" if not any(c in piece.lstrip(c) for piece in self._ids))
+        # Where no piece holds both a letter and the mark beside it, they are encoded apart.
+        beside = set("".join(re.findall(f"{_LETTER}[{_MARKS}]|[{_MARKS}]{_LETTER}", "\0".join(self._ids))))
+        apart = "".join(c for c in _MARKS if c not in beside)
+        self._border = re.compile(f"(?<={_LETTER})(?=[{apart}])|(?<=[{apart}])(?={_LETTER})") if apart else re.compile("(?!)")
         self._packed_id = {piece: np.array([i], dtype="<u4").tobytes() for piece, i in self._ids.items()}
         self._shorter = Memo(self._prefix, MEMO_PAIRS)
         self._fits = Memo(lambda pair: self.merged(pair[0] + pair[1]) == list(pair), MEMO_PAIRS)
+        self._parts = Memo(lambda part: self._pack(self._split(part)), MEMO_WORDS)
         # Keys lack the one space mark that every word starts with.
         self._words = Memo(lambda word: self._packed(SPACE + word), MEMO_WORDS)
 
@@ -106,7 +110,7 @@ class PieceModel:
                 piece = rest[: longest(rest) or 1]
                 if piece not in known and len(piece) > 1:
                     piece = shorter[piece]
-            while piece and (failed >> (at + len(piece)) & 1 or last and not fits[last, piece]):
+            while piece and (failed and failed >> (at + len(piece)) & 1 or last and not fits[last, piece]):
                 piece = shorter[piece]
             if piece:
                 found.append(piece)
@@ -120,16 +124,17 @@ class PieceModel:
         return found
 
     def _pack(self, parts: list[str]) -> bytes:
-        packed = self._packed_id
-        return b"".join(
-            packed.get(p) or np.array([self._fallback[b] for b in p.encode()], dtype="<u4").tobytes() for p in parts
-        )
+        try:
+            return b"".join(map(self._packed_id.__getitem__, parts))
+        except KeyError:  # a character outside the vocabulary is spelt in bytes
+            ids = (self._packed_id.get(p) or np.array([self._fallback[b] for b in p.encode()], dtype="<u4").tobytes() for p in parts)
+            return b"".join(ids)
 
     def _packed(self, segment: str) -> bytes:
         """Ids of space marks and the word after them, as little-endian 32-bit integers."""
-        core = segment.rstrip(self._closing)
-        if core != segment and core[-1] != SPACE:
-            return self._words[core[1:]] + self._pack(self._split(segment[len(core) :]))
+        first, *others = self._border.split(segment)
+        if others:
+            return self._words[first[1:]] + b"".join(map(self._parts.__getitem__, others))
         spaces = len(segment) - len(segment.lstrip(SPACE))
         if spaces == 1:
             return self._pack(self._split(segment))
