@@ -76,17 +76,26 @@ def _packed(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(pack, T.StructType([first, T.StructField("packed", T.BinaryType()), *others]))
 
 
+def _with_part(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``part``, which tells different texts of one ``id`` apart; zero where an id has one row."""
+    repeated = checkpointed(
+        docs.where("id IS NOT NULL").groupBy("id").count().where("count > 1").select("id", F.lit(True).alias("again"))
+    )
+    part = F.when(F.col("again"), F.xxhash64("text")).otherwise(F.lit(0).cast("long"))
+    return docs.join(repeated, "id", "left").withColumn("part", part).drop("again")
+
+
 def _runs(docs: DataFrame, window: int, prefix: int) -> DataFrame:
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at, texts in blocks(batch.column(1)):
                 text, start, count, code = window_runs(texts, window, prefix)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(code), batch.column(0).take(pa.array(at + text)), pa.array(start.astype(np.int32)), pa.array(count.astype(np.int32))],
-                    ["code", "id", "start", "count"],
+                    [pa.array(code), *(batch.column(k).take(pa.array(at + text)) for k in (0, 2)), pa.array(start.astype(np.int32)), pa.array(count.astype(np.int32))],
+                    ["code", "id", "part", "start", "count"],
                 )
 
-    return docs.mapInArrow(find, "code long, id long, start int, count int")
+    return docs.select("id", "text", "part").mapInArrow(find, "code long, id long, part long, start int, count int")
 
 
 def _passages(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
@@ -94,19 +103,20 @@ def _passages(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.Rec
     for batch in batches:
         for at in range(0, len(batch), 500):
             part = batch.slice(at, 500)
-            ids, starts, counts, codes, texts = [], [], [], [], []
-            for id_, packed, runs in zip(*(c.to_pylist() for c in part.columns)):
+            ids, parts, starts, counts, codes, texts = [], [], [], [], [], []
+            for id_, number, packed, runs in zip(*(part[c].to_pylist() for c in ("id", "part", "packed", "runs"))):
                 words = zlib.decompress(packed).split()
                 for run in runs:
                     start, count = run["start"], run["count"]
                     ids.append(id_)
+                    parts.append(number)
                     starts.append(start)
                     counts.append(count)
                     codes.append(run["code"])
                     texts.append(b" ".join(words[start : start + count + window - 1]))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(codes, pa.int64()), pa.array(ids, pa.int64()), pa.array(starts, pa.int32()), pa.array(counts, pa.int32()), pa.array(texts, pa.binary())],
-                ["code", "id", "start", "count", "passage"],
+                [*(pa.array(x, pa.int64()) for x in (codes, ids, parts)), pa.array(starts, pa.int32()), pa.array(counts, pa.int32()), pa.array(texts, pa.binary())],
+                ["code", "id", "part", "start", "count", "passage"],
             )
 
 
@@ -195,34 +205,34 @@ def _candidates(docs: DataFrame, window: int, prefix: int) -> DataFrame:
     release_shuffles(docs.sparkSession)
     runs = (
         runs.join(shared, "code", "left_semi")
-        .groupBy("id").agg(F.collect_list(F.struct("code", "start", "count")).alias("runs"))
+        .groupBy("id", "part").agg(F.collect_set(F.struct("code", "start", "count")).alias("runs"))
     )
     return (
-        _packed(docs.where("id IS NOT NULL AND text IS NOT NULL")).join(runs, "id")
-        .mapInArrow(lambda b: _passages(b, window), "code long, id long, start int, count int, passage binary")
+        _packed(docs.where("id IS NOT NULL AND text IS NOT NULL")).join(runs, ["id", "part"])
+        .mapInArrow(lambda b: _passages(b, window), "code long, id long, part long, start int, count int, passage binary")
         .withColumn("mark", F.xxhash64("passage"))
     )
 
 
 def _covered(passages: DataFrame, window: int) -> DataFrame:
-    """``id`` and ``removed`` from the repeats among the candidate passages."""
+    """``id``, ``part`` and ``removed`` from the repeats among the candidate passages."""
     lows = (
         passages.groupBy("code", "mark", "passage").agg(F.min("id").alias("low"))
         .repartition("code").sortWithinPartitions("code")
         .mapInArrow(lambda b: _subtrees(b, window), "code long, mark long, lows array<struct<at: int, windows: int, low: long>>")
     )
-    ranges = passages.select("id", "start", "code", "mark").join(lows, ["code", "mark"]).where("exists(lows, x -> x.low < id)").selectExpr(
-        "id",
+    ranges = passages.select("id", "part", "start", "code", "mark").join(lows, ["code", "mark"]).where("exists(lows, x -> x.low < id)").selectExpr(
+        "id", "part",
         f"""transform(filter(lows, x -> x.low < id), x ->
             named_struct('first', start + x.at, 'end', start + x.at + x.windows + {window - 1})) AS ranges""",
     )
-    return ranges.groupBy("id").agg(F.flatten(F.collect_list("ranges")).alias("removed"))
+    return ranges.groupBy("id", "part").agg(F.flatten(F.collect_list("ranges")).alias("removed"))
 
 
 def repeated_windows(docs: DataFrame, window: int = WINDOW, prefix: int = PREFIX) -> DataFrame:
-    """``id`` and ``removed``: the ranges (first word, end) that repeats cover, for documents with any.
+    """``id``, ``part`` and ``removed``: the ranges (first word, end) that repeats cover, for texts with any.
 
-    ``docs`` has columns ``id`` (long) and ``text``.
+    ``docs`` has columns ``id`` (long), ``part`` (see :func:`_with_part`) and ``text``.
     """
     passages = checkpointed(_candidates(docs, window, prefix))
     release_shuffles(docs.sparkSession)
@@ -261,12 +271,13 @@ def without_repeats(
     and the white space after each) and ``row``, the
     other columns as they came. Windows
     are judged on the input. Null texts have no words and stay null; rows without a
-    key stay as they are. Rows that share a key count as one document.
+    key stay as they are. Rows that share a key count as one document, but each keeps its
+    own text.
     """
-    plain = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
-    removed = repeated_windows(plain, window, prefix)
     others = [F.col(f"`{c}`") for c in docs.columns if c != text]
-    carried = _packed(docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"), F.struct(*others).alias("row")))
+    rows = _with_part(docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"), F.struct(*others).alias("row")))
+    removed = repeated_windows(rows.select("id", "text", "part"), window, prefix)
+    carried = _packed(rows)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -281,4 +292,4 @@ def without_repeats(
 
     fields = [T.StructField("id", T.LongType()), carried.schema["row"], *(T.StructField(c, T.LongType()) for c in ("n_words", "n_removed"))]
     fields += [T.StructField(c, T.StringType()) for c in ("kept", "text")]
-    return carried.join(removed, "id", "left").mapInArrow(cut, T.StructType(fields)).withColumnRenamed("id", key)
+    return carried.join(removed, ["id", "part"], "left").mapInArrow(cut, T.StructType(fields)).withColumnRenamed("id", key)
