@@ -79,22 +79,22 @@ def _compare(batches: Iterator[pa.RecordBatch], similarity: float) -> Iterator[p
 
     for batch in batches:
         cell, block, visits, first, copies = (batch.column(k).to_numpy(zero_copy_only=False) for k in range(5))
-        vectors = _matrix(batch.column(5))
         keys = np.stack((cell, block, visits), axis=1)
         cuts = np.concatenate(([0], np.flatnonzero((keys[1:] != keys[:-1]).any(axis=1)) + 1, [len(keys)]))
         for i, j in zip(cuts[:-1], cuts[1:]):
             if group != (cell[i], block[i]):
                 yield from finished()
                 group, home, ids, counts, links = (cell[i], block[i]), [], np.zeros(0, np.int64), np.zeros(0, np.int64), []
+            # All vectors of one cell have the same length.
+            vectors = _matrix(batch.column(5).slice(i, j - i))
             if not visits[i]:
-                home.append(vectors[i:j])
+                home.append(vectors)
                 ids, counts = np.concatenate((ids, first[i:j])), np.zeros(len(ids) + j - i, np.int64)
                 continue
             if len(home) > 1:
                 home = [np.concatenate(home)]
             for at in range(i, j if home else i, 1_000):
-                end = min(at + 1_000, j)
-                x, y = np.nonzero(home[0] @ vectors[at:end].T >= similarity)
+                x, y = np.nonzero(home[0] @ vectors[at - i : at - i + 1_000].T >= similarity)
                 other = ids[x] != first[at + y]
                 x, y = x[other], y[other]
                 np.add.at(counts, x, copies[at + y])
@@ -114,7 +114,7 @@ def near_duplicate_vectors(
     ``similarity``. Returns ``key``, ``n_links``, ``component_id`` (smallest key
     reachable over links, itself included) and ``kept`` (whether it is that one).
     Vectors that are null, empty, zero or hold a null or non-finite component have
-    no links; so have those whose length is not the commonest one. Rows without a
+    no links. Only vectors of one length are compared with each other. Rows without a
     key are returned with null results. Other columns are ignored.
     """
     rows = vectors.select(F.col(key).alias("id"), F.col(vector).cast("array<double>").alias("vector"))
@@ -126,12 +126,8 @@ def near_duplicate_vectors(
     distinct = checkpointed(
         rows.where(sound).groupBy("vector").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("copies"))
     )
-    sizes = distinct.groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").first()
     members = rows.where(sound).select("id", "vector").join(distinct, "vector").select("id", "first", "copies")
-    if sizes is None:
-        found = distinct.selectExpr("first AS a", "copies AS links", "first AS component")
-    else:
-        found = _linked(distinct.where(F.size("vector") == sizes["n"]), sizes["count"], similarity)
+    found = _linked(distinct, similarity)
     linked = members.join(found.withColumnRenamed("a", "first"), "first", "left").select(
         "id", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
         F.coalesce("component", "first").alias("component_id"),
@@ -145,33 +141,46 @@ def near_duplicate_vectors(
     )
 
 
-def _linked(distinct: DataFrame, total: int, similarity: float) -> DataFrame:
-    """``a``, ``links`` and ``component`` of distinct vectors of one length."""
-    sample = distinct.orderBy(F.xxhash64("first"), "first").limit(SAMPLE).select("vector").toArrow()
-    cells = min(MAX_CELLS, max(1, -(-total // CELL)))
-    centres = spherical_means(_unit(_matrix(sample.column(0).combine_chunks())), cells)
+def _centres(distinct: DataFrame) -> dict[int, tuple[int, np.ndarray]]:
+    """For every length of vectors, the number of its first cell and the cells' centres."""
+    found, first = {}, 0
+    for size, total in distinct.groupBy(F.size("vector")).count().orderBy("size(vector)").collect():
+        centres = np.eye(1, size)
+        if total > CELL:
+            sample = distinct.where(F.size("vector") == size).orderBy(F.xxhash64("first"), "first").limit(SAMPLE).select("vector").toArrow()
+            centres = spherical_means(_unit(_matrix(sample.column(0).combine_chunks())), min(MAX_CELLS, -(-total // CELL)))
+        found[size] = (first, centres)
+        first += len(centres)
+    return found
+
+
+def _linked(distinct: DataFrame, similarity: float) -> DataFrame:
+    """``a``, ``links`` and ``component`` of distinct vectors."""
+    centres = _centres(distinct)
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, len(batch), 2_000):
-                part = batch.slice(at, 2_000)
-                unit = _unit(_matrix(part.column(0)))
-                row, cell, home = _near_cells(unit, centres, similarity)
-                offsets = pa.array(np.arange(0, len(row) * unit.shape[1] + 1, unit.shape[1], dtype=np.int32))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(cell.astype(np.int32)), pa.array(home), *(part.column(k).take(pa.array(row)) for k in (1, 2)),
-                     pa.ListArray.from_arrays(offsets, pa.array(unit[row].ravel()))],
-                    ["cell", "home", "first", "copies", "unit"],
-                )
+            sizes = batch.column(0).value_lengths().to_numpy()
+            for size in np.unique(sizes):
+                same, (number, middles) = np.flatnonzero(sizes == size), centres[int(size)]
+                for at in range(0, len(same), 2_000):
+                    part = batch.take(pa.array(same[at : at + 2_000]))
+                    unit = _unit(_matrix(part.column(0)))
+                    row, cell, home = _near_cells(unit, middles, similarity)
+                    offsets = pa.array(np.arange(0, len(row) * unit.shape[1] + 1, unit.shape[1], dtype=np.int32))
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array((number + cell).astype(np.int32)), pa.array(home), *(part.column(k).take(pa.array(row)) for k in (1, 2)),
+                         pa.ListArray.from_arrays(offsets, pa.array(unit[row].ravel()))],
+                        ["cell", "home", "first", "copies", "unit"],
+                    )
 
     placed = distinct.select("vector", "first", "copies").mapInArrow(
         assign, "cell int, home boolean, first long, copies long, unit array<double>"
     )
     # One row per cell: how many blocks its own vectors are dealt over.
     at_home = placed.where("home").groupBy("cell").count().collect()
-    blocks = F.element_at(
-        F.create_map(*(F.lit(x) for r in at_home for x in (r["cell"], -(-r["count"] // BLOCK)))), F.col("cell")
-    )
+    split = {r["cell"]: -(-r["count"] // BLOCK) for r in at_home} or {0: 0}
+    blocks = F.element_at(F.create_map(*(F.lit(x) for pair in split.items() for x in pair)), F.col("cell"))
     placed = placed.withColumn("blocks", F.coalesce(blocks, F.lit(0)))
     own = placed.where("home").select("cell", F.pmod(F.xxhash64("first"), "blocks").cast("int").alias("block"), F.lit(0).alias("visits"), "first", "copies", "unit")
     all_ = placed.where("blocks > 0").select("cell", F.explode(F.sequence(F.lit(0), F.col("blocks").cast("int") - 1)).alias("block"), F.lit(1).alias("visits"), "first", "copies", "unit")
