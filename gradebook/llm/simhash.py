@@ -74,7 +74,8 @@ def fingerprint_column(text: str, shingle: int):
         values = [simhash(data[i:j].tobytes(), shingle) for i, j in zip(offsets[:-1], offsets[1:])]
         return pa.array(np.array(values, dtype=np.uint64).view(np.int64))
 
-    return fingerprints(F.col(text))
+    # Marked so, Spark computes it only for the rows that filters before it leave.
+    return fingerprints.asNondeterministic()(F.col(text))
 
 
 @cache
@@ -228,6 +229,26 @@ def near_duplicate_groups(
     )
 
 
+def one_of_each(
+    docs: DataFrame, key: str = "doc_id", text: str = "text", shingle: int = 3, max_bits: int = MAX_BITS
+) -> DataFrame:
+    """``docs`` with the row of the smallest key of each group of near duplicates, and all rows without a key.
+
+    Rows are judged by their own text, also where several share a key.
+    """
+    groups = checkpointed(near_duplicate_groups(docs, key, text, shingle, max_bits).where(F.col(key).isNotNull()))
+    first = groups.groupBy("component_id").agg(F.min(F.struct(key, "fingerprint")).alias("first")).select("first.*")
+    rows = groups.groupBy(F.col(key).alias("kept_key")).agg(F.count(F.lit(1)).alias("rows_of_key"))
+    kept = first.withColumnsRenamed({key: "kept_key", "fingerprint": "kept_fingerprint"}).join(rows, "kept_key")
+    joined = docs.join(kept, F.col(f"`{key}`") == F.col("kept_key"))
+    shared = (
+        joined.where("rows_of_key > 1").where(fingerprint_column(text, shingle) == F.col("kept_fingerprint"))
+        .dropDuplicates(["kept_key", "kept_fingerprint"])
+    )
+    found = joined.where("rows_of_key = 1").unionByName(shared).drop("kept_key", "kept_fingerprint", "rows_of_key")
+    return found.unionByName(docs.where(F.col(key).isNull()))
+
+
 def hex_fingerprint(column: str):
     """The fingerprint as 16 lowercase hexadecimal digits."""
     return F.lower(F.lpad(F.hex(F.col(column)), 16, "0"))

@@ -80,6 +80,15 @@ def test_near_duplicate_documents(docs, none):
     assert simhash.near_duplicate_groups(none).count() == 0
 
 
+def test_one_document_of_each_group_stays(docs, none):
+    a, b = _prose(50), _prose(60)
+    rows = [(1, a), (2, a), (2, b), (2, b), (3, b), (4, _prose(40)), (None, a), (None, a)]
+    frame = docs.sparkSession.createDataFrame(rows, "doc_id long, text string").withColumn("fingerprint", F.lit("x"))
+    kept = [(r["doc_id"], r["text"]) for r in simhash.one_of_each(frame).collect()]
+    assert sorted(kept, key=str) == sorted([rows[0], rows[2], rows[5], rows[6], rows[7]], key=str)
+    assert simhash.one_of_each(none).count() == 0
+
+
 def test_fingerprints_within_three_bits_share_a_key():
     generator = np.random.default_rng(2)
     values = generator.integers(-(2**63), 2**63, 400, dtype=np.int64)
@@ -106,16 +115,18 @@ def test_near_duplicate_vectors(spark):
     centres = generator.normal(size=(12, 16))
     points = [(c + generator.normal(size=16) * 0.12).tolist() for c in centres for _ in range(12)]
     odd = [None, [], [0.0] * 16, [None] + [1.0] * 15, [float("nan")] * 16, [1.0, 2.0], points[0], [x * 1e200 for x in points[1]]]
-    rows = list(enumerate(points + odd)) + [(None, points[3])]
+    shorter = [[1.0, 2.1], [-1.0, 2.0], [5.0], [7.0]]  # lengths of their own, to be compared among themselves
+    rows = list(enumerate(points + odd + shorter)) + [(None, points[3])]
     frame = spark.createDataFrame(rows, "vec_id long, embedding array<double>").withColumn("first", F.lit(1))
     got = {r["vec_id"]: r for r in vectors.near_duplicate_vectors(frame).collect()}
     sound = {n: np.array(v) / np.abs(v).max() for n, v in enumerate(points)} | {150: np.array(points[0]), 151: np.array(points[1])}
 
     def linked(a, b):
         x, y = sound.get(a), sound.get(b)
-        return a != b and x is not None and y is not None and x @ y / np.linalg.norm(x) / np.linalg.norm(y) >= 0.95
+        return a != b and x is not None and y is not None and len(x) == len(y) and x @ y / np.linalg.norm(x) / np.linalg.norm(y) >= 0.95
 
-    nodes = list(range(len(points) + len(odd)))
+    sound |= {149: np.array([1.0, 2.0])} | {152 + n: np.array(v) for n, v in enumerate(shorter)}
+    nodes = list(range(len(points) + len(odd) + len(shorter)))
     want = _components(nodes, linked)
     for n in nodes:
         assert (got[n]["n_links"], got[n]["component_id"], got[n]["kept"]) == (sum(linked(n, m) for m in nodes), want[n], want[n] == n)
@@ -142,6 +153,13 @@ def test_repeated_passages(docs, none):
     assert substrings.without_repeats(none).count() == 0
 
 
+def test_different_texts_of_one_id_keep_their_own_words(spark):
+    shared, other = _prose(20), _prose(30)
+    rows = [(1, shared), (5, shared), (5, other), (5, other), (7, _prose(9) + " " + other)]
+    got = [(r["doc_id"], r["n_words"], r["n_removed"], r["text"]) for r in substrings.without_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()]
+    assert sorted(got)[:4] == [(1, 20, 0, shared), (5, 20, 20, ""), (5, 30, 0, other), (5, 30, 0, other)] and sorted(got)[4][1:3] == (39, 30)
+
+
 def test_subtrees_split_by_longer_prefixes(monkeypatch):
     generator = np.random.default_rng(5)
     words = generator.integers(0, 3, 4000).astype(np.uint64)
