@@ -18,9 +18,9 @@ import sys
 from gradebook.plans import admin, audits, bundle, changes, ingest, reports
 from gradebook.session import build_session
 from gradebook.sources import sinks
-from gradebook.streaming import daily_volume, mark_stream, replay
+from gradebook.streaming import daily_volume, entry_sessions, mark_stream, replay
 
-JOB_MODULES = (reports, admin, changes, audits, bundle, ingest, mark_stream, daily_volume, replay)
+JOB_MODULES = (reports, admin, changes, audits, bundle, ingest, mark_stream, daily_volume, entry_sessions, replay)
 
 
 def jobs() -> dict:

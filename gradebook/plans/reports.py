@@ -120,3 +120,8 @@ def student_results(spark: SparkSession, source: str) -> DataFrame:
 def series_exam_timetable(spark: SparkSession, source: str) -> DataFrame:
     """A slot for every subject's series exam, so that no student sits two at once."""
     return timetable.exam_slots(read_tables(spark, source))
+
+
+def results_cube(spark: SparkSession, source: str) -> DataFrame:
+    """Students and pass rates for every mix of branch, semester, subject, admission year and gender."""
+    return results.results_cube(read_tables(spark, source))

@@ -11,7 +11,7 @@ from gradebook import schemas
 from gradebook.operators import mutations
 from gradebook.plans import sql
 from gradebook.sources.tables import read_changes, read_tables
-from gradebook.streaming import daily_volume, mark_stream
+from gradebook.streaming import daily_volume, entry_sessions, mark_stream
 from tests.oracle import assert_same, duckdb_result, rows
 
 
@@ -110,6 +110,19 @@ def test_daily_volume_counts_posts_in_any_order(spark, sf0001, scratch):
     assert later.count() == later.select("subject_code", "day").distinct().count()
 
 
+def test_sittings_join_when_late_posts_arrive(spark, sf0001, scratch):
+    """Every other post first, the others after a stop: they close gaps between sittings."""
+    edits = read_changes(spark, sf0001, "mark_edits")
+    path, home = f"{scratch}/mark_edits.parquet", f"{scratch}/sittings-home"
+    edits.where("seq % 2 = 0").coalesce(1).write.mode("append").parquet(path)
+    entry_sessions.run_entry_sessions(spark, scratch, home)
+    before = entry_sessions.current_sittings(spark, home).count()
+    edits.where("seq % 2 = 1").repartition(2).write.mode("append").parquet(path)
+    entry_sessions.run_entry_sessions(spark, scratch, home, max_files_per_trigger=1)
+    assert before > 0
+    assert_same(entry_sessions.current_sittings(spark, home), sf0001, sql.load("mark_entry_sessions"))
+
+
 def test_damaged_log_is_an_error_and_a_missing_one_is_not(spark, scratch):
     assert mark_stream.current_winners(spark, scratch).count() == 0
     folder = f"{scratch}/winners/batch=0/attempt-x"
