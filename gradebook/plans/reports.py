@@ -125,3 +125,8 @@ def series_exam_timetable(spark: SparkSession, source: str) -> DataFrame:
 def results_cube(spark: SparkSession, source: str) -> DataFrame:
     """Students and pass rates for every mix of branch, semester, subject, admission year and gender."""
     return results.results_cube(read_tables(spark, source))
+
+
+def linked_failures(spark: SparkSession, source: str) -> DataFrame:
+    """Pairs of subjects that the same students fail."""
+    return results.linked_failures(read_tables(spark, source).total_marks)
