@@ -53,7 +53,7 @@ def test_mark_stream_resumes_and_matches_batch(spark, sf0001, halves):
     mark_stream.run_mark_stream(spark, scratch, home, max_files_per_trigger=1)
     _append_in_seq_order(edits.where(F.col("seq") >= cut), f"{scratch}/mark_edits.parquet", 2)
     mark_stream.run_mark_stream(spark, scratch, home, max_files_per_trigger=1)
-    got = mark_stream.final_marks(spark, scratch, home)
+    got = mark_stream.current_marks(spark, home)
     want = _batch_marks(spark, sf0001, edits)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
     assert_same(got, sf0001, sql.load("mark_edit_batch"))
@@ -63,14 +63,34 @@ def test_replayed_batch_changes_nothing(spark, sf0001, halves):
     scratch, edits, cut = halves
     home = f"{scratch}/stream-home"
     mark_stream.run_mark_stream(spark, scratch, home)
-    before = mark_stream.final_marks(spark, scratch, home).collect()
+    before = mark_stream.current_marks(spark, home).collect()
     # Re-deliver the first half as if the last batch ran again after a crash.
     sink = mark_stream.MarkEditSink(read_tables(spark, scratch), home, summaries=False)
     sink(spark.read.schema(schemas.MARK_EDITS).parquet(f"{scratch}/mark_edits.parquet"), 0)
-    after = mark_stream.final_marks(spark, scratch, home).collect()
+    after = mark_stream.current_marks(spark, home).collect()
     assert sorted(map(tuple, before), key=str) == sorted(map(tuple, after), key=str)
 
 
+def test_marks_are_current_after_every_batch(spark, sf0001, scratch, monkeypatch):
+    """Newest posts first, over merges and a stop; tables equal the batch over the posts so far."""
+    monkeypatch.setattr(mark_stream, "MERGE_SHARE", 0.5)
+    edits, _ = _split_copy(spark, sf0001, scratch)
+    path, home = f"{scratch}/mark_edits.parquet", f"{scratch}/stream-home"
+    first, second = edits.agg(F.percentile_approx("seq", [0.3, 0.9])).first()[0]
+    base, seen = read_tables(spark, scratch), None
+    for part in (edits.where(F.col("seq") >= second), edits.where(F.col("seq") < first),
+                 edits.where((F.col("seq") >= first) & (F.col("seq") < second))):
+        part.coalesce(1).write.mode("append").parquet(path)
+        mark_stream.run_mark_stream(spark, scratch, home)
+        seen = part if seen is None else seen.unionByName(part)
+        got, want = mark_stream.current_database(spark, base, home), mutations.apply_mark_edits(base, seen)
+        for table in ("component_marks", "total_marks"):
+            a, b = getattr(got, table), getattr(want, table)
+            assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+    copies = [name for name in os.listdir(f"{home}/marks") if name.startswith("run-")]
+    assert 1 < len(copies) < 4
+
+
 def test_daily_volume_resumes_without_dropping_late_posts(spark, sf0001, halves):
     scratch, edits, cut = halves
     home = f"{scratch}/volume-home"
@@ -124,10 +144,10 @@ def test_sittings_join_when_late_posts_arrive(spark, sf0001, scratch):
 
 
 def test_damaged_log_is_an_error_and_a_missing_one_is_not(spark, scratch):
-    assert mark_stream.current_winners(spark, scratch).count() == 0
+    assert mark_stream.winners(spark, scratch).count() == 0
     folder = f"{scratch}/winners/batch=0/attempt-x"
     os.makedirs(folder)
     with open(f"{folder}/part-0.parquet", "wb") as file:
         file.write(b"not a Parquet file")
     with pytest.raises(Exception):
-        mark_stream.current_winners(spark, scratch).collect()
+        mark_stream.winners(spark, scratch).collect()
