@@ -4,9 +4,12 @@ Each line, and each run of neighbouring lines of a paragraph that could hold a w
 statement, is classified by its words and word pairs with sparse multinomial logistic
 regression. Besides the licence families there is a class for
 ordinary text and one for licence statements of no known family. The classifier's
-confidence is calibrated on held-out variants of the templates; an unsure or
-unconfirmed family counts as unknown. A family is confirmed if the lines have most words
-of one of its templates, in order. Of runs that overlap, the best confirmed one counts.
+confidence is calibrated on held-out variants of the templates. A family is confirmed if
+the lines have most words of one of its templates close together and in order, the
+licence's name among them, and no word that makes it another licence or denies it. An
+unsure or unconfirmed family counts as unknown if the lines are worded as a statement,
+and as ordinary text if not, such as talk of a driver's licence. Of runs that overlap,
+the best confirmed one counts.
 """
 
 from __future__ import annotations
@@ -33,40 +36,79 @@ _VARIANTS = 60
 _SPAN = 40
 _WORD = re.compile(r"[a-z]+|\d+(?:\.\d+)?")
 
-# How documents state each family's licences.
+# Matched parts of a template may be so many words apart; names and dates stand in between.
+_GAP = 6
+# Words that make a licence another one where its template lacks them.
+_CHANGING = set("affero lesser noncommercial non nc sharealike alike sa noderivatives noderivs derivatives nd".split())
+_DENYING = set("not no never neither nor isn wasn aren cannot".split())
+
+# How documents state each family's licences. Words between asterisks name the licence and must be there.
 TEMPLATES = {
     "apache": [
-        "Licensed under the Apache License, Version 2.0.",
-        "Licensed under the Apache License, Version 2.0 (the License); you may not use this file except in compliance with the License.",
-        "SPDX-License-Identifier: Apache-2.0",
+        "Licensed under the *Apache* License, Version 2.0.",
+        "Licensed under the *Apache* License, Version 2.0 (the License); you may not use this file except in compliance with the License.",
+        "SPDX-License-Identifier: *Apache*-2.0",
     ],
     "mit": [
-        "Released under the MIT License.",
+        "Released under the *MIT* License.",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files",
-        "SPDX-License-Identifier: MIT",
+        "SPDX-License-Identifier: *MIT*",
     ],
     "bsd": [
-        "Released under the BSD 3-Clause License.",
+        "Released under the *BSD* 3-Clause License.",
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
-        "SPDX-License-Identifier: BSD-3-Clause",
+        "SPDX-License-Identifier: *BSD*-3-Clause",
+    ],
+    "isc": [
+        "Released under the *ISC* License.",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted",
+        "SPDX-License-Identifier: *ISC*",
     ],
     "gpl": [
-        "This work is licensed under the GNU General Public License, version 3.",
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License",
-        "SPDX-License-Identifier: GPL-3.0-or-later",
+        "This work is licensed under the GNU *General Public* License, version 3.",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU *General Public* License",
+        "Released under the *GPL*.",
+        "SPDX-License-Identifier: *GPL*-3.0",
+    ],
+    "agpl": [
+        "This work is licensed under the GNU *Affero General Public* License, version 3.",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU *Affero General Public* License",
+        "Released under the *AGPL*.",
+        "SPDX-License-Identifier: *AGPL*-3.0",
     ],
     "lgpl": [
-        "This library is licensed under the GNU Lesser General Public License, version 2.1.",
-        "SPDX-License-Identifier: LGPL-2.1",
+        "This library is licensed under the GNU *Lesser General Public* License, version 2.1.",
+        "This library is free software: you can redistribute it and/or modify it under the terms of the GNU *Lesser General Public* License",
+        "Released under the *LGPL*.",
+        "SPDX-License-Identifier: *LGPL*-2.1",
     ],
     "mpl": [
-        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
-        "SPDX-License-Identifier: MPL-2.0",
+        "This Source Code Form is subject to the terms of the *Mozilla* Public License, v. 2.0.",
+        "Licensed under the *Mozilla* Public License, version 2.0.",
+        "SPDX-License-Identifier: *MPL*-2.0",
     ],
-    "cc-by": ["Licensed under CC BY 4.0.", "This work is licensed under a Creative Commons Attribution 4.0 International License."],
-    "cc-by-sa": ["Licensed under CC BY-SA 4.0.", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."],
-    "cc-by-nc": ["Licensed under CC BY-NC 4.0.", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."],
-    "public-domain": ["Released into the public domain under CC0 1.0.", "This is free and unencumbered software released into the public domain."],
+    "epl": [
+        "This program and the accompanying materials are made available under the terms of the *Eclipse* Public License 2.0",
+        "Licensed under the *Eclipse* Public License, version 2.0.",
+        "SPDX-License-Identifier: *EPL*-2.0",
+    ],
+    "boost": ["Distributed under the *Boost* Software License, Version 1.0.", "SPDX-License-Identifier: *BSL*-1.0"],
+    "public-domain": [
+        "Released into the *public domain* under CC0 1.0.",
+        "This is free and unencumbered software released into the *public domain*.",
+        "SPDX-License-Identifier: *CC0*-1.0",
+    ],
+    **{
+        f"cc-{short.lower()}": [
+            f"Licensed under *CC {short}* 4.0.", f"SPDX-License-Identifier: *CC-{short}*-4.0",
+            f"This work is licensed under a *Creative Commons {name}* 4.0 International License.",
+        ]
+        for short, name in {
+            "BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-ND": "Attribution-NoDerivatives",
+            "BY-NC": "Attribution-NonCommercial", "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+            "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+        }.items()
+    },
     # Statements of no family: what is left when a licence's name is none of the above.
     UNKNOWN: [
         "Licensed under the {name} License, version {number}.", "Released under the {name} License.",
@@ -123,7 +165,10 @@ class LicenceModel:
         # One temperature for all classes: the one under which held-out labels are likeliest.
         losses = {t: -np.log(_softmax(scores / t)[np.arange(len(labels)), labels] + 1e-12).mean() for t in (0.25, 0.5, 0.75, 1.0, 1.5, 2.0, 3.0)}
         self._temperature = min(losses, key=losses.get)
-        self._templates = {f: [_tokens(t) for t in texts] for f, texts in TEMPLATES.items() if f != UNKNOWN}
+        self._templates = {
+            family: [(_tokens(re.sub(r"\{\w+\}", " ", t)), set(_tokens(" ".join(re.findall(r"\*(.+?)\*", t))))) for t in texts]
+            for family, texts in TEMPLATES.items()
+        }
 
     def _vector(self, words: list[str]) -> np.ndarray:
         x = np.zeros(len(self._column) + 1)
@@ -155,10 +200,11 @@ class LicenceModel:
             return None
         best = int(np.argmax(chances[1:])) + 1
         family, chance = self.classes[best], float(chances[best])
-        agreement = max((self._agreement(words, t) for t in self._templates.get(family, [])), default=0.0)
-        if chance < SURE or agreement < CONFIRMED:
-            return UNKNOWN, chance, agreement
-        return family, chance, agreement
+        agreement, confirmed = max(self._compared(words, *t) for t in self._templates[family])
+        if family != UNKNOWN and confirmed and chance >= SURE:
+            return family, chance, agreement
+        worded = max(self._compared(words, *t)[0] for t in self._templates[UNKNOWN])
+        return (UNKNOWN, chance, agreement) if max(worded, agreement) >= CONFIRMED else None
 
     def statements(self, text: str) -> list[tuple[int, str, float, float, str]]:
         """First line, family, probability, agreement and wording of each statement, in order."""
@@ -188,9 +234,24 @@ class LicenceModel:
         return sorted(out)
 
     @staticmethod
-    def _agreement(words: list[str], template: list[str]) -> float:
-        match = SequenceMatcher(None, words, template, autojunk=False)
-        return sum(m.size for m in match.get_matching_blocks()) / len(template)
+    def _compared(words: list[str], template: list[str], names: set[str]) -> tuple[float, bool]:
+        """Share of the template's words found together and in order, and whether they confirm its licence."""
+        parts = [m for m in SequenceMatcher(None, words, template, autojunk=False).get_matching_blocks() if m.size]
+        if not parts:
+            return 0.0, False
+        first = last = max(range(len(parts)), key=lambda k: parts[k].size)
+        while first and parts[first].a - parts[first - 1].a - parts[first - 1].size <= _GAP:
+            first -= 1
+        while last + 1 < len(parts) and parts[last + 1].a - parts[last].a - parts[last].size <= _GAP:
+            last += 1
+        parts = parts[first : last + 1]
+        share = sum(m.size for m in parts) / len(template)
+        start, end = parts[0].a, parts[-1].a + parts[-1].size
+        found = {w for m in parts for w in words[m.a : m.a + m.size]}
+        matched = {k for m in parts for k in range(m.a, m.a + m.size)}
+        others = [words[k] for k in range(max(start - 2, 0), end) if k not in matched]
+        changed = not _CHANGING.isdisjoint({*others, *words[end : end + 3]} - set(template))
+        return share, share >= CONFIRMED and names <= found and not changed and _DENYING.isdisjoint(others)
 
 
 def _softmax(scores: np.ndarray) -> np.ndarray:

@@ -319,6 +319,34 @@ def test_licence_statements(spark, docs):
     assert found.where("size(found) > 0").count() == 0
 
 
+# Wordings that no template has, with the family each names. "unknown" is a statement of another
+# licence, or one that denies its licence; None is no statement at all.
+LICENCE_WORDINGS = {
+    "GNU Affero General Public License, version 3: this work is licensed under the GNU Affero General Public License, version 3": "agpl",
+    "This work is licensed under the GNU Affero General Public License, version 3.": "agpl",
+    "Our photos are licensed under CC BY-ND 4.0.": "cc-by-nd",
+    "This wiki is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License.": "cc-by-nc-sa",
+    "The code is released under the MIT License, see the file.": "mit",
+    "All of it was released under the BSD 2-Clause License.": "bsd",
+    "This tool is licensed under the GNU General Public License, version 2 or later.": "gpl",
+    "SPDX-License-Identifier: AGPL-3.0-only": "agpl",
+    "This work is licensed under the Bonzo Public License, version 3.": "unknown",
+    "This code is not released under the MIT License.": "unknown",
+    "He lost his driver's license under the bridge on the way home.": None,
+    "A fishing license costs nine crowns in the village by the lake.": None,
+    "The general spoke to the public about a new version of events.": None,
+}
+
+
+def test_licences_are_told_apart():
+    model = licences.LicenceModel([_prose(12) for _ in range(500)])
+    got = {text: (model.classify(text) or (None,))[0] for text in LICENCE_WORDINGS}
+    assert got == LICENCE_WORDINGS
+    for family, templates in licences.TEMPLATES.items():
+        if family != licences.UNKNOWN:
+            assert {model.classify("Here: " + t.replace("*", ""))[0] for t in templates} == {family}
+
+
 # The opening of each licence's standard notice.
 NOTICES = {
     "mit": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the \"Software\"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:",
