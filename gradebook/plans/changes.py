@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gradebook.functions.marks import clamp_marks, parse_marks
+from gradebook.operators import lost_marks as losses
 from gradebook.operators import membership, mutations, results, sheets, validation
 from gradebook.scheme import DEFAULT
 from gradebook.sources import sinks
@@ -98,6 +99,18 @@ def mark_entry_progress(spark: SparkSession, source: str) -> DataFrame:
     return results.mark_entry_progress(after, posts)
 
 
+def lost_marks(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Marks that a later post wiped; writes them and the posts that would put them back."""
+    run = sinks.job_run(spark, "lost_marks", target)
+    found = sinks.checkpointed(
+        losses.lost_marks(read_tables(spark, source).component_marks, read_changes(spark, source, "mark_edits"))
+    )
+    sinks.write_tables(
+        spark, {"lost_marks": found.drop("final_marks"), "repair_posts": losses.repair_posts(found)}, run
+    )
+    return spark.read.parquet(f"{run}/lost_marks.parquet")
+
+
 def refresh_totals(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Recompute every total from its components and write a new total_marks snapshot."""
     db = read_tables(spark, source)

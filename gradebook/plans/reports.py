@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gradebook.operators import membership, reports, results, sheets, timetable
+from gradebook.operators import membership, moderation, reports, results, sheets, timetable
 from gradebook.sources.tables import read_tables
 
 
@@ -130,3 +130,13 @@ def results_cube(spark: SparkSession, source: str) -> DataFrame:
 def linked_failures(spark: SparkSession, source: str) -> DataFrame:
     """Pairs of subjects that the same students fail."""
     return results.linked_failures(read_tables(spark, source).total_marks)
+
+
+def transcripts(spark: SparkSession, source: str) -> DataFrame:
+    """Every student's results semester by semester, with the subjects still to be passed."""
+    return results.transcripts(read_tables(spark, source))
+
+
+def moderation_sample(spark: SparkSession, source: str, seed: int = 1) -> DataFrame:
+    """A fair, repeatable sample of each class for an outside examiner; ``seed`` chooses which."""
+    return moderation.moderation_sample(class_scores(spark, source), seed)
