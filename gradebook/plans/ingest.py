@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from gradebook import schemas
 from gradebook.functions.codes import code
+from gradebook.operators import masking
 from gradebook.sources import sinks
 from gradebook.sources.tables import read_tables
 
@@ -32,3 +33,10 @@ def snapshot_ingest(spark: SparkSession, source: str, target: str | None = None)
     tables = {name: normalise_codes(df) for name, df in db.tables().items()}
     sinks.write_tables(spark, tables, run)
     return spark.read.schema("table_name STRING, row_count BIGINT").json(f"{run}/{sinks.MANIFEST}")
+
+
+def masked_copy(spark: SparkSession, source: str, secret: str, target: str | None = None) -> DataFrame:
+    """Write a snapshot without personal data for developers and researchers; return all its rows."""
+    run = sinks.job_run(spark, "masked_copy", target)
+    sinks.write_tables(spark, masking.masked(read_tables(spark, source), secret).tables(), run)
+    return masking.all_rows(read_tables(spark, run))

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gradebook.operators import membership, moderation, reports, results, sheets, timetable
+from gradebook.operators import membership, moderation, reports, results, severity, sheets, timetable
 from gradebook.sources.tables import read_tables
 
 
@@ -140,3 +140,8 @@ def transcripts(spark: SparkSession, source: str) -> DataFrame:
 def moderation_sample(spark: SparkSession, source: str, seed: int = 1) -> DataFrame:
     """A fair, repeatable sample of each class for an outside examiner; ``seed`` chooses which."""
     return moderation.moderation_sample(class_scores(spark, source), seed)
+
+
+def marking_severity(spark: SparkSession, source: str) -> DataFrame:
+    """How strictly each professor marks, given their students."""
+    return severity.marking_severity(class_scores(spark, source))
