@@ -3,10 +3,11 @@
 1. Words are counted, then candidates are found length by length: a phrase can only be
    frequent if the two phrases one word shorter inside it are. What is frequent is kept
    as a bitmap of fixed size; a collision there adds a candidate and never loses one.
-2. The candidates are dealt over double-array tries of bounded size. Each trie is sent
-   to all tasks. There the states of all text positions advance together, one digit of
-   a word's number after the other, and the accepting states are counted. The counts
-   of all tasks are added up.
+2. The candidates are dealt over double-array tries of bounded size by their first two
+   words. Each place in the texts where a candidate may begin goes, with the words that
+   follow, to the one trie that can hold it, so the texts are read once however many
+   tries there are. In a trie the states of many places advance together, one digit of
+   a word's number after the other, and the accepting states are counted.
 3. Each phrase is scored by its loosest cut in two, and phrases that mostly occur
    inside a longer one go.
 
@@ -29,13 +30,13 @@ from gradebook.llm.words import blocks, gram_hashes, mixed, utf8, word_bounds, w
 from gradebook.sources.sinks import checkpointed
 
 UNKNOWN_LANGUAGE = "und"
-# Phrases in one trie; more are counted with further tries, one pass over the texts each.
-TRIE_PHRASES = 1_000_000
+# Phrases in one trie; one task holds a trie and the places in the texts that it is asked about.
+TRIE_PHRASES = 20_000
 # Bits of the bitmap that tells which phrases of one length may be frequent (16 MB).
 FILTER_BITS = 27
 # A word's number is spelt with so many digits, so that no trie node has many children.
 DIGITS = 3
-# Trie nodes placed at a time, which bounds the temporary arrays.
+# Trie nodes placed, or places in the texts looked up, at a time, which bounds the temporary arrays.
 _TOGETHER = 100_000
 
 # Letters in lower case; white space and the marks that end a piece of text as spaces.
@@ -186,12 +187,15 @@ class DoubleArray:
         self.check[slots[1:]] = slots[parent]
         return slots
 
-    def accepted(self, hashes: np.ndarray, piece: np.ndarray) -> np.ndarray:
-        """The number of each phrase found, as often as it occurs."""
+    def accepted(self, hashes: np.ndarray, piece: np.ndarray, times: np.ndarray | None = None) -> np.ndarray:
+        """The number of each phrase found, as often as it occurs.
+
+        ``times`` tells how often a phrase that begins at each word counts, once if not given.
+        """
         code = np.minimum(np.searchsorted(self.alphabet, hashes), len(self.alphabet) - 1)
         known = self.alphabet[code] == hashes
         digits = list(self._digits(code))
-        first, found = np.flatnonzero(known), []
+        first, found = np.flatnonzero(known if times is None else known & (times > 0)), []
         state = np.zeros(len(first), dtype=np.int32)
         for k in range(self.phrases.shape[1]):
             inside = np.flatnonzero(first + k < len(hashes))
@@ -202,48 +206,80 @@ class DoubleArray:
                 following = self.base[state] + digit[first + k]
                 keep = self.check[following] == state
                 first, state = first[keep], following[keep]
-            found.append(self.accepts[state])
+            found.append(self.accepts[state] if times is None else np.repeat(self.accepts[state], times[first]))
         found = np.concatenate(found)
         return found[found >= 0]
 
 
-def _trie_counts(rows: DataFrame, trie: Broadcast, longest: int) -> DataFrame:
-    """How often each phrase of the trie occurs."""
+def _windows(rows: DataFrame, pairs: Broadcast, longest: int, tries: int) -> DataFrame:
+    """Where phrases may begin: ``trie`` and ``windows``, the next ``longest`` words and how often they come.
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        t = trie.value
-        counts = np.zeros(len(t.phrases), dtype=np.int64)
+    A window ends early, filled up with zeros, where two words follow each other too rarely.
+    """
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        frequent = pairs.value
         for batch in batches:
-            found = [np.zeros(0, np.int32)]
             for at, texts in blocks(batch.column(1)):
                 words = Words(texts, batch.column(0).slice(at, len(texts)))
-                found.append(t.accepted(words.hashes, words.piece))
-            counts += np.bincount(np.concatenate(found), minlength=len(counts))
-        seen = np.flatnonzero(counts)
-        for at in range(0, len(seen), 100_000):
-            part = seen[at : at + 100_000]
-            columns = [pa.array(c.view(np.int64)) for c in np.ascontiguousarray(t.phrases[part].T)]
-            yield pa.RecordBatch.from_arrays([*columns, pa.array(counts[part])], [*_terms(longest), "n"])
-
-    schema = ", ".join(f"{c} long" for c in [*_terms(longest), "n"])
-    return rows.mapInArrow(count, schema).groupBy(*_terms(longest)).agg(F.sum("n").alias("n"))
+                terms = words.hashes
+                bits = _bit(mixed(terms[:-1]) + terms[1:])
+                goes_on = np.zeros(len(terms) + longest, dtype=bool)
+                goes_on[: len(bits)] = (frequent[bits >> 3] >> (bits & 7).astype(np.uint8) & 1).astype(bool) & (words.piece[:-1] == words.piece[1:])
+                first = np.flatnonzero(goes_on)
+                windows = np.zeros((len(first), longest + 1), dtype=np.uint64)
+                windows[:, 0], going = terms[first], np.arange(len(first))
+                for k in range(1, longest):
+                    going = going[goes_on[first[going] + k - 1]]
+                    windows[going, k] = terms[first[going] + k]
+                _, place, n = np.unique(reduce(lambda h, t: mixed(h) + t, windows.T[:longest]), return_index=True, return_counts=True)
+                windows = windows[place]
+                windows[:, longest] = n
+                trie = _trie(*windows.view(np.int64).T[:2], tries)
+                order = np.argsort(trie, kind="stable")
+                numbers, starts = np.unique(trie[order], return_index=True)
+                edges = (np.append(starts, len(order)) * windows.itemsize * (longest + 1)).astype(np.int32)
+                dealt = pa.Array.from_buffers(pa.binary(), len(numbers), [None, pa.py_buffer(edges), pa.py_buffer(windows[order])])
+                yield pa.RecordBatch.from_arrays([pa.array(numbers), dealt], ["trie", "windows"])
+
+    return rows.mapInArrow(deal, "trie long, windows binary")
+
+
+def _trie(first: np.ndarray, second: np.ndarray, tries: int) -> np.ndarray:
+    """The trie of phrases that begin with these two words."""
+    return (mixed(first.view(np.uint64)) + second.view(np.uint64)).view(np.int64) % tries
 
 
 def _counted(rows: DataFrame, candidates: list[DataFrame], longest: int) -> DataFrame:
     """``words`` (hashes) and ``n`` of every candidate phrase."""
     spark = rows.sparkSession
     padded = reduce(DataFrame.unionByName, [c.withColumns({t: F.lit(0).cast("long") for t in _terms(longest) if t not in c.columns}) for c in candidates])
-    tries = max(1, -(-padded.count() // TRIE_PHRASES))
-    # Dealt by hash, a trie's share varies little.
-    padded = checkpointed(padded.withColumn("trie", F.pmod(F.xxhash64(*_terms(longest)), F.lit(tries))))
-    counts = []
-    for number in range(tries):
-        phrases = padded.where(F.col("trie") == number).select(*_terms(longest)).toArrow()
-        if len(phrases):
-            trie = spark.sparkContext.broadcast(DoubleArray(np.stack([c.to_numpy() for c in phrases.columns], axis=1).view(np.uint64)))
-            counts.append(checkpointed(_trie_counts(rows, trie, longest)))
-            trie.destroy()
-    found = reduce(DataFrame.unionByName, counts) if counts else padded.select(*_terms(longest), F.lit(0).cast("long").alias("n")).where("false")
+    tries = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-padded.count() // TRIE_PHRASES))
+
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            trie = _trie(batch.column(0).to_numpy(), batch.column(1).to_numpy(), tries)
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(trie)], [*_terms(longest), "trie"])
+
+    def count(phrases: pa.Table, dealt: pa.Table) -> pa.Table:
+        counts = np.zeros(len(phrases), dtype=np.int64)
+        if len(phrases) and len(dealt):
+            trie = DoubleArray(np.stack([phrases[t].to_numpy() for t in _terms(longest)], axis=1).view(np.uint64))
+            windows = np.frombuffer(b"".join(dealt["windows"].to_pylist()), dtype=np.uint64).reshape(-1, longest + 1)
+            for at in range(0, len(windows), _TOGETHER):
+                some = windows[at : at + _TOGETHER]
+                times = np.zeros((len(some), longest), dtype=np.int64)
+                times[:, 0] = some[:, longest]
+                found = trie.accepted(some[:, :longest].ravel(), np.repeat(np.arange(len(some)), longest), times.ravel())
+                counts += np.bincount(found, minlength=len(counts))
+        return phrases.select(_terms(longest)).append_column("n", pa.array(counts))
+
+    terms = ", ".join(f"{c} long" for c in _terms(longest))
+    pairs = _frequent(candidates[0], 2)
+    numbered = padded.select(*_terms(longest)).mapInArrow(number, f"{terms}, trie long")
+    asked = _windows(rows, pairs, longest, tries)
+    found = checkpointed(numbered.groupBy("trie").cogroup(asked.groupBy("trie")).applyInArrow(count, f"{terms}, n long"))
+    pairs.destroy()
     return found.select(F.filter(F.array(*_terms(longest)), lambda t: t != 0).alias("words"), "n")
 
 

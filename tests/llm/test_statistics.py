@@ -108,6 +108,18 @@ def test_collocations(docs, monkeypatch, longest, top, per_trie):
     assert {r[0] for r in got} == {"aa", "bb", "und"}
 
 
+def test_more_tries_take_no_more_steps(docs, monkeypatch):
+    stored, steps = phrases.checkpointed, []
+    monkeypatch.setattr(phrases, "checkpointed", lambda df: steps.append(1) or stored(df))
+    taken = []
+    for per_trie in (2_000_000, 20):
+        monkeypatch.setattr(phrases, "TRIE_PHRASES", per_trie)
+        steps.clear()
+        assert phrases.collocations(docs).count() > 0
+        taken.append(len(steps))
+    assert taken[0] == taken[1]
+
+
 def test_collocations_of_nothing(docs):
     assert phrases.collocations(docs.where("false")).count() == 0
     assert phrases.collocations(docs.where("doc_id < 4")).count() == 0
