@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from gradebook import schemas
 from gradebook.functions.codes import code
-from gradebook.plans import bundle, ingest
+from gradebook.plans import admin, bundle, ingest
 from gradebook.sources import sinks
 from gradebook.sources.tables import read_tables
 
@@ -41,3 +41,14 @@ def test_ingest_normalises_codes_and_keeps_everything_else(spark, odd, scratch):
         ])
         assert written.exceptAll(expected).count() == 0
         assert expected.exceptAll(written).count() == 0
+
+
+def test_mark_sheets_are_written_once_per_class_and_not_read_back(spark, sf0001, scratch):
+    rows = admin.mark_sheet_export(spark, sf0001, target=scratch)
+    assert not [file for file in rows.inputFiles() if file.endswith(".csv")]
+    sheets = sinks.read_text(
+        spark, f"{sinks.latest_run(spark, scratch)}/sheets", "position INT, adm_no STRING, name STRING, total_display STRING, t_id BIGINT"
+    )
+    assert len(sheets.inputFiles()) == rows.select("t_id").distinct().count()
+    back = sheets.select(*rows.columns)
+    assert back.exceptAll(rows).count() == 0 and rows.exceptAll(back).count() == 0
