@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from gradebook.functions.codes import code, strip
 from gradebook.scheme import DEFAULT, Scheme
+from gradebook.sources.sinks import checkpointed
 
 FEATURES = ("assignment_marks", "attendance_marks", "series_one")
 
@@ -86,7 +87,8 @@ def at_risk_prediction(
     component_marks: DataFrame, total_marks: DataFrame, scheme: Scheme = DEFAULT
 ) -> tuple[RiskModel, DataFrame]:
     """Train on rows whose adm_no does not end in '0' and score those that do."""
-    rows = labelled_marks(component_marks, total_marks, scheme)
+    # Stored, so that marks and totals are joined once for training and scoring.
+    rows = checkpointed(labelled_marks(component_marks, total_marks, scheme).select("adm_no", "subject_code", *FEATURES, "label"))
     model = train_risk_model(rows.where(~held_out(rows)))
     scored = model.score(rows.where(held_out(rows)))
     return model, scored.select("adm_no", "subject_code", "fail_probability")

@@ -72,3 +72,10 @@ def test_risk_model_quality_on_held_out_rows(spark, sf001, scratch):
         labelled.where(prediction.held_out(labelled))
     )
     assert again.count() == scored.count()
+
+
+def test_marks_and_totals_are_joined_once(spark, sf0001):
+    db = read_tables(spark, sf0001)
+    _, scored = prediction.at_risk_prediction(db.component_marks, db.total_marks)
+    assert "Join" not in scored._jdf.queryExecution().executedPlan().toString()
+    assert scored.count() > 0
