@@ -261,6 +261,35 @@ def _marks(db: Database, edits: DataFrame, students: DataFrame, assignments: Dat
     }
 
 
+def _last_marks(db: Database, edits: DataFrame, students: DataFrame, assignments: DataFrame) -> dict[str, DataFrame]:
+    """Both mark tables after all posts.
+
+    Rows that ended are left out first. The others took every valid post, so the last one alone counts.
+    """
+    key, values = ["adm", "subject"], schemas.MARK_COLUMNS
+    removed = checkpointed(students.where("what = 'remove'").select("adm").distinct())
+    lost = checkpointed(_lost_marks(students, assignments).select(*key))
+
+    def standing(table: str) -> DataFrame:
+        rows = getattr(db, table).select(code("adm_no").alias("adm"), code("subject_code").alias("subject"), *schemas.DATABASE[table].names)
+        return rows.join(removed, "adm", "left_anti").join(lost, key, "left_anti")
+
+    posts = validation.mark_posts(edits, dedupe=False).where("accepted").groupBy(*key).agg(
+        F.max(F.struct(_moment("mark_edits").alias("at"), *(f"new_{c}" for c in values))).alias("post")
+    )
+    posted = F.col("post").isNotNull()
+    marks = checkpointed(standing("component_marks").join(posts, key, "left").select(
+        *key, "adm_no", "subject_code", posted.alias("posted"), *(F.when(posted, F.col(f"post.new_{c}")).otherwise(F.col(c)).alias(c) for c in values)
+    ))
+    refreshed = marks.where("posted").select(*key, "adm_no", "subject_code", total_of(*values).alias("total_mark"))
+    totals = standing("total_marks")
+    new = refreshed.groupBy(*key).agg(F.max("total_mark").alias("new"), F.count(F.lit(1)).alias("posts"))
+    kept = totals.join(new, key, "left").withColumn("total_mark", F.when(F.col("posts") > 0, F.col("new")).otherwise(F.col("total_mark")))
+    added = refreshed.join(totals, key, "left_anti")
+    tables = {"component_marks": marks, "total_marks": kept.select(*refreshed.columns).unionByName(added)}
+    return {name: table.select(*schemas.DATABASE[name].names) for name, table in tables.items()}
+
+
 def _versions(states: DataFrame) -> DataFrame:
     """Versions of rows as seen at the outset and at the end of each day.
 
@@ -275,15 +304,8 @@ def _versions(states: DataFrame) -> DataFrame:
     )
 
 
-def database_versions(db: Database, logs: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """For each of the seven tables, every version of every row with the days it stood.
-
-    ``logs`` has the five change logs by name. Each result has ``row_key`` (the stored
-    key as text; for marks both parts joined by ``|``), ``version`` (from 1),
-    ``valid_from`` (the day whose end first shows it, NULL from the outset),
-    ``valid_to`` (the day whose end first shows it changed or gone, NULL if it still
-    stands) and the table's columns. Repeated deliveries of a post count once.
-    """
+def _replayed(db: Database, logs: dict[str, DataFrame]) -> tuple[dict[str, DataFrame], DataFrame, DataFrame]:
+    """The versions in every table but the mark tables, and the lives of students and assignments that marks depend on."""
     requests = _requests(logs["removals"])
     courses = validation.course_posts(db, logs["course_changes"])
     subjects = checkpointed(_subjects(db, courses))
@@ -299,9 +321,29 @@ def database_versions(db: Database, logs: dict[str, DataFrame]) -> dict[str, Dat
         "t_assignment": assignments.select(assignment_key, F.col("born").alias("at"), "row").unionByName(
             assignments.where("died IS NOT NULL").select(assignment_key, F.col("died").alias("at"), _gone("t_assignment").alias("row"))
         ),
-        **_marks(db, logs["mark_edits"], students, assignments),
     }
-    return {name: _versions(rows) for name, rows in states.items()}
+    return {name: _versions(rows) for name, rows in states.items()}, students, assignments
+
+
+def database_versions(db: Database, logs: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """For each of the seven tables, every version of every row with the days it stood.
+
+    ``logs`` has the five change logs by name. Each result has ``row_key`` (the stored
+    key as text; for marks both parts joined by ``|``), ``version`` (from 1),
+    ``valid_from`` (the day whose end first shows it, NULL from the outset),
+    ``valid_to`` (the day whose end first shows it changed or gone, NULL if it still
+    stands) and the table's columns. Repeated deliveries of a post count once.
+    """
+    versions, students, assignments = _replayed(db, logs)
+    marks = _marks(db, logs["mark_edits"], students, assignments)
+    return {**versions, **{name: _versions(rows) for name, rows in marks.items()}}
+
+
+def final_tables(db: Database, logs: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """The seven tables after the last post: what :func:`as_of` finds among all versions, without making those of marks."""
+    versions, students, assignments = _replayed(db, logs)
+    final = {name: as_of(table).select(*schemas.DATABASE[name].names) for name, table in versions.items()}
+    return {**final, **_last_marks(db, logs["mark_edits"], students, assignments)}
 
 
 def as_of(versions: DataFrame, day: str | None = None) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gradebook.functions.codes import as_int, as_long, code, given, strip
-from gradebook.functions.marks import bad_mark_fields, posted_mark
+from gradebook.functions.marks import bad_mark_fields, marks_are_valid, posted_mark
 from gradebook.operators.ranking import rank_rows
 from gradebook.scheme import DEFAULT, Scheme
 from gradebook.sources.tables import Database
@@ -82,6 +82,7 @@ def mark_posts(
     them within their watermark); ``extra`` columns are carried along.
     """
     fields = {c: F.col(c) for c in scheme.mark_columns}
+    accepted = marks_are_valid(fields, scheme)
     needed = [*extra, "seq", "submitted_at", "adm_no", "sub_code", *scheme.mark_columns]
     return (one_per_seq(edits, needed) if dedupe else edits).select(
         *extra,
@@ -92,8 +93,10 @@ def mark_posts(
         code("adm_no").alias("adm"),
         code("sub_code").alias("subject"),
         *[posted_mark(c).alias(f"new_{c}") for c in scheme.mark_columns],
-        bad_mark_fields(fields, scheme).alias("bad_fields"),
-    ).withColumn("accepted", F.size("bad_fields") == 0)
+        # Faults are named only where there are any: listing them costs far more than the check.
+        F.when(accepted, F.array().cast("array<string>")).otherwise(bad_mark_fields(fields, scheme)).alias("bad_fields"),
+        accepted.alias("accepted"),
+    )
 
 
 def mark_edit_rejections(edits: DataFrame, scheme: Scheme = DEFAULT) -> DataFrame:

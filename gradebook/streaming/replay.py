@@ -15,20 +15,18 @@ from gradebook.sources import sinks
 from gradebook.sources.tables import read_changes, read_tables
 
 
+def _logs(spark: SparkSession, source: str) -> dict[str, DataFrame]:
+    return {log: read_changes(spark, source, log) for log in schemas.CHANGE_LOGS}
+
+
 def _versions(spark: SparkSession, source: str) -> dict[str, DataFrame]:
-    logs = {log: read_changes(spark, source, log) for log in schemas.CHANGE_LOGS}
-    return history.database_versions(read_tables(spark, source), logs)
+    return history.database_versions(read_tables(spark, source), _logs(spark, source))
 
 
 def _stored(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     return {name: spark.read.parquet(f"{folder}/{name}.parquet") for name in schemas.DATABASE}
 
 
-def _write_final(spark: SparkSession, versions: dict[str, DataFrame], folder: str) -> dict[str, int | None]:
-    final = {name: history.as_of(table).select(*schemas.DATABASE[name].names) for name, table in versions.items()}
-    return sinks.write_tables(spark, final, folder)
-
-
 def database_history(spark: SparkSession, source: str) -> DataFrame:
     """Every version of every row of the seven tables, with the days it stood."""
     return history.in_one_table(_versions(spark, source), "version", "valid_from", "valid_to")
@@ -37,7 +35,7 @@ def database_history(spark: SparkSession, source: str) -> DataFrame:
 def final_database_state(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """The seven tables after all posts, also written as one snapshot."""
     run = sinks.job_run(spark, "final_database_state", target)
-    _write_final(spark, _versions(spark, source), run)
+    sinks.write_tables(spark, history.final_tables(read_tables(spark, source), _logs(spark, source)), run, count=False)
     tables = _stored(spark, run)
     keys = {"professor": "p_id", "subject": "subject_code", "t_assignment": "t_id"}
     for name, table in tables.items():
@@ -57,11 +55,12 @@ def replay_change_history(spark: SparkSession, source: str, target: str | None =
     run = sinks.job_run(spark, "replay_change_history", target)
     sinks.write_tables(spark, _versions(spark, source), f"{run}/history", count=False)
     versions = _stored(spark, f"{run}/history")
-    counts = _write_final(spark, versions, f"{run}/final")
+    final = {name: history.as_of(table).select(*schemas.DATABASE[name].names) for name, table in versions.items()}
+    counts = sinks.write_tables(spark, final, f"{run}/final")
     # The run as a whole is complete once the final state is written.
     sinks.write_manifest(spark, run, counts)
-    final = spark.createDataFrame([("final", *row) for row in counts.items()], "day STRING, table_name STRING, row_count BIGINT")
-    return daily_row_counts(versions).unionByName(final)
+    at_end = spark.createDataFrame([("final", *row) for row in counts.items()], "day STRING, table_name STRING, row_count BIGINT")
+    return daily_row_counts(versions).unionByName(at_end)
 
 
 def daily_row_counts(versions: dict[str, DataFrame]) -> DataFrame:

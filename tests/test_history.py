@@ -240,6 +240,14 @@ def test_made_up_posts(spark):
     assert {k for n, k, _, _, until, _ in got if n == "component_marks" and until is None} == {"C3|CS1"}
 
 
+def test_final_tables_need_no_versions_of_marks(spark):
+    tables = _made_up(spark)
+    logs = {log: tables.pop(log) for log in schemas.CHANGE_LOGS}
+    db = Database(**tables)
+    got = {(name, tuple(r)) for name, table in history.final_tables(db, logs).items() for r in table.collect()}
+    assert got == {(name, values) for name, _, _, _, until, values in one_after_the_other(db, logs) if until is None}
+
+
 @pytest.mark.parametrize("folder", ["sf0001", "odd"])
 def test_whole_logs(spark, request, folder):
     source = request.getfixturevalue(folder)

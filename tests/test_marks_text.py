@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from gradebook import schemas
 from gradebook.functions.marks import (
     bad_mark_fields,
     clamp,
@@ -13,6 +14,7 @@ from gradebook.functions.marks import (
     total_of,
     whole_number,
 )
+from gradebook.operators import validation
 
 CASES = [
     # text, whole-number value, decimal value, valid for a maximum of 15
@@ -88,3 +90,9 @@ def test_total_blank_as_zero_and_all_blank_null(spark):
     )
     got = [r[0] for r in df.select(total_of("a", "b", "c", "d")).collect()]
     assert got == [3.5, None, 40.0]
+
+
+def test_accepted_posts_need_no_list_of_faults(spark):
+    posts = spark.createDataFrame([(1, None, "A1", "CS1", "7", "", "", "", None)], schemas.MARK_EDITS)
+    accepted = validation.mark_posts(posts).where("accepted").select("adm", "subject", "new_series_one")
+    assert "lambda" not in accepted._jdf.queryExecution().optimizedPlan().toString()
