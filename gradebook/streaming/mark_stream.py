@@ -35,8 +35,7 @@ from gradebook.sources.tables import Database, read_tables, stream_changes
 
 WINNER_SCHEMA = (
     "adm STRING, subject STRING, seq BIGINT, new_assignment_marks DOUBLE, "
-    "new_attendance_marks DOUBLE, new_series_one DOUBLE, new_series_two DOUBLE, "
-    "edit_count BIGINT"
+    "new_attendance_marks DOUBLE, new_series_one DOUBLE, new_series_two DOUBLE"
 )
 ROW_SCHEMA = (
     "adm STRING, subject STRING, adm_no STRING, subject_code STRING, assignment_marks DOUBLE, "
@@ -52,6 +51,8 @@ SUMMARY_SCHEMA = (
 
 # Mark rows are stored in so many parts by subject; a reader of few subjects reads few of them.
 SUBJECT_PARTS = 64
+# A part is written by so many tasks at most.
+STUDENT_SLICES = 16
 # Winners are merged into a new copy once they are this share of its rows, or from so many batches.
 MERGE_SHARE, MERGE_BATCHES = 0.1, 50
 
@@ -64,15 +65,18 @@ def _subject_part(subject: str) -> Column:
     return F.pmod(F.xxhash64(subject), F.lit(SUBJECT_PARTS)).cast("int")
 
 
-def winners(spark: SparkSession, home: str, after: int = -1) -> DataFrame:
-    """Per mark row, the winner with the highest seq logged by batches later than ``after``."""
+def _winner_log(spark: SparkSession, home: str) -> DataFrame:
+    """The winners of every batch so far, with the batch."""
     log = sinks.if_written(
         lambda: spark.read.schema(f"{WINNER_SCHEMA}, batch INT").option("basePath", f"{home}/winners")
         .parquet(f"{home}/winners/batch=*/attempt-*")
     )
-    if log is None:
-        log = spark.createDataFrame([], f"{WINNER_SCHEMA}, batch INT")
-    best = log.where(F.col("batch") > after).groupBy("adm", "subject").agg(F.max(F.struct(
+    return spark.createDataFrame([], f"{WINNER_SCHEMA}, batch INT") if log is None else log
+
+
+def winners(spark: SparkSession, home: str, after: int = -1) -> DataFrame:
+    """Per mark row, the winner with the highest seq logged by batches later than ``after``."""
+    best = _winner_log(spark, home).where(F.col("batch") > after).groupBy("adm", "subject").agg(F.max(F.struct(
         "seq", "new_assignment_marks", "new_attendance_marks", "new_series_one",
         "new_series_two")).alias("_w"))
     return best.select("adm", "subject", "_w.*")
@@ -110,8 +114,9 @@ def _applied(rows: DataFrame, wins: DataFrame, scheme: Scheme) -> DataFrame:
 def _write_copy(spark: SparkSession, rows: DataFrame, home: str, last_batch: int) -> None:
     """Write a complete copy of the mark rows; readers use it once its manifest is there."""
     run = sinks.new_run(f"{home}/marks")
-    # Ranges by student within a subject spread a subject that everyone takes over many tasks.
-    spread = rows.repartitionByRange(F.col("part"), F.col("subject"), F.col("adm"))
+    # Slices by student spread a subject that everyone takes over several tasks. Unlike ranges,
+    # they need no sample, for which all rows would be computed twice.
+    spread = rows.repartition("part", F.pmod(F.xxhash64("adm"), F.lit(STUDENT_SLICES)))
     spread.write.partitionBy("part").parquet(f"{run}/marks.parquet")
     n_rows = spark.read.schema(ROW_SCHEMA).parquet(f"{run}/marks.parquet").count()
     progress = spark.createDataFrame([(last_batch, n_rows)], "last_batch INT, n_rows BIGINT")
@@ -161,17 +166,14 @@ class MarkEditSink:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         wins_path = _attempt(self.home, "winners", batch_id)
-        posts = validation.mark_posts(batch, self.scheme).persist()
-        try:
-            rejected = posts.where(~F.col("accepted")).select("seq", "adm_no", "sub_code",
-                                                              "bad_fields")
-            rejected.write.parquet(_attempt(self.home, "rejected", batch_id))
-            new = [f"new_{c}" for c in self.scheme.mark_columns]
-            posts.where(F.col("accepted")).groupBy("adm", "subject").agg(
-                F.max(F.struct("seq", *new)).alias("_w"), F.count(F.lit(1)).alias("edit_count")
-            ).select("adm", "subject", "_w.*", "edit_count").write.parquet(wins_path)
-        finally:
-            posts.unpersist()
+        # Copies of a post cannot change which one is last, so only the few rejected ones are compared.
+        posts = validation.mark_posts(batch, self.scheme, dedupe=False)
+        rejected = posts.where(~F.col("accepted")).select("seq", "adm_no", "sub_code", "bad_fields").distinct()
+        rejected.write.parquet(_attempt(self.home, "rejected", batch_id))
+        new = [f"new_{c}" for c in self.scheme.mark_columns]
+        posts.where(F.col("accepted")).groupBy("adm", "subject").agg(
+            F.max(F.struct("seq", *new)).alias("_w")
+        ).select("adm", "subject", "_w.*").write.parquet(wins_path)
         self._merge_if_due(spark, batch_id)
         if self.summaries:
             self._publish(spark, spark.read.schema(WINNER_SCHEMA).parquet(wins_path), batch_id)
@@ -180,7 +182,7 @@ class MarkEditSink:
         _, last_batch, n_rows = _latest_copy(spark, self.home)
         if batch_id <= last_batch:
             return  # replayed after its winners were merged
-        pending = winners(spark, self.home, last_batch).count()
+        pending = _winner_log(spark, self.home).where(F.col("batch") > last_batch).count()
         if pending >= MERGE_SHARE * n_rows or batch_id - last_batch >= MERGE_BATCHES:
             _write_copy(spark, current_rows(spark, self.home, scheme=self.scheme), self.home, batch_id)
 

@@ -151,3 +151,17 @@ def test_damaged_log_is_an_error_and_a_missing_one_is_not(spark, scratch):
         file.write(b"not a Parquet file")
     with pytest.raises(Exception):
         mark_stream.winners(spark, scratch).collect()
+
+
+def test_a_new_copy_computes_each_row_once(spark, scratch):
+    computed = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(text):
+        computed.add(1)
+        return text
+
+    rows = spark.range(100).select(counted(F.concat(F.lit("A"), "id")).alias("adm"), F.lit("CS1").alias("subject"), F.lit(3).alias("part"))
+    mark_stream._write_copy(spark, rows, scratch, last_batch=-1)
+    assert computed.value == 100
+    assert mark_stream._latest_copy(spark, scratch)[0].count() == 100
