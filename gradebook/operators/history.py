@@ -224,41 +224,67 @@ def _lost_marks(students: DataFrame, assignments: DataFrame) -> DataFrame:
 
 
 def _marks(db: Database, edits: DataFrame, students: DataFrame, assignments: DataFrame) -> dict[str, DataFrame]:
-    """The rows that both mark tables had."""
-    key = ["adm", "subject"]
-    removed = students.where("what = 'remove'").groupBy("adm").agg(F.min("at").alias("removed"))
-    lost = checkpointed(_lost_marks(students, assignments))
+    """The versions in both mark tables.
 
-    def lives(table: str) -> DataFrame:
-        rows = getattr(db, table).select(code("adm_no").alias("adm"), code("subject_code").alias("subject"), _row(table).alias("row"))
-        return rows.join(removed, "adm", "left").join(lost, key, "left").select(*key, "row", F.least("removed", "lost").alias("died"))
+    Marks, totals and posts meet once, by student and subject. As a mark row never comes back, the
+    last post of each day and the day of its end say all about it, and its versions follow from its own line.
+    """
+    key, names = ["adm", "subject"], ["adm_no", "subject_code"]
+    removed = checkpointed(students.where("what = 'remove'").groupBy("adm").agg(F.min(_day("at")).alias("removed")))
+    lost = checkpointed(_lost_marks(students, assignments).select(*key, _day("lost").alias("lost")))
+
+    def stored(table: str, values: list[str]) -> DataFrame:
+        """Rows with the day of their end; ``nth`` counts those whose codes differ only in how they are written."""
+        rows = getattr(db, table).select(
+            code("adm_no").alias("adm"), code("subject_code").alias("subject"), F.struct(*names).alias("names"), F.struct(*values).alias("row")
+        )
+        nth = F.row_number().over(Window.partitionBy(*key).orderBy("names"))
+        rows = rows.join(removed, "adm", "left").withColumn("nth", nth).join(lost, key, "left")
+        return rows.select(*key, F.struct("names", "row", "nth", F.least("removed", "lost").alias("died")).alias(table))
 
     # Only a day's last post is ever seen, so a mark row posted very often is combined before rows move.
-    posted = [F.col(f"new_{c}").alias(c) for c in schemas.MARK_COLUMNS]
-    posts = validation.mark_posts(edits, dedupe=False).where("accepted").withColumn("at", _moment("mark_edits"))
-    posts = posts.groupBy(*key, _day("at").alias("day")).agg(F.max(F.struct("at", *posted)).alias("post"))
-    marks = lives("component_marks")
-    applied = checkpointed(
-        marks.select(*key, F.col("row.adm_no").alias("adm_no"), F.col("row.subject_code").alias("subject_code"), "died")
-        .join(posts.select(*key, "post.*"), key).where("died IS NULL OR at < died")
+    posted = F.struct(*(F.col(f"new_{c}").alias(c) for c in schemas.MARK_COLUMNS))
+    posts = validation.mark_posts(edits, dedupe=False).where("accepted").withColumn("at", _moment("mark_edits")).groupBy(*key, _day("at").alias("day")).agg(
+        F.max(F.struct("at", posted.alias("row"))).alias("last")
+    )
+    # At most one post a day: bounded by the calendar.
+    posts = posts.groupBy(*key).agg(F.sort_array(F.collect_list(F.struct("day", "last.row"))).alias("posts"))
+    both = checkpointed(
+        stored("component_marks", list(schemas.MARK_COLUMNS)).join(posts, key, "left").join(stored("total_marks", ["total_mark"]), key, "full")
+        .select("component_marks", "total_marks", F.coalesce("posts", F.array()).alias("posts"))
+    )
+    mark, total = F.col("component_marks"), F.col("total_marks")
+    at_outset = lambda row: F.array(F.struct(F.lit(None).cast("date").alias("day"), row["row"].alias("row")))
+    refreshed = F.transform("posts", lambda post: F.struct(
+        post["day"].alias("day"), F.struct(total_of(*(post["row"][c] for c in schemas.MARK_COLUMNS)).alias("total_mark")).alias("row")
+    ))
+    died = F.coalesce(mark["died"], total["died"]).alias("died")
+    marks = both.where(mark.isNotNull() & (total.isNull() | (total["nth"] == 1))).select(
+        mark["names"].alias("names"), died, F.concat(at_outset(mark), "posts").alias("states")
     )
-    totals = lives("total_marks")
-    names = totals.select(*key, F.col("row.adm_no").alias("total_adm"), F.col("row.subject_code").alias("total_subject"))
-    refreshed = applied.join(names, key, "left").select(
-        "at", "died", F.coalesce("total_adm", "adm_no").alias("adm_no"), F.coalesce("total_subject", "subject_code").alias("subject_code"),
-        total_of(*schemas.MARK_COLUMNS).alias("total_mark"),
+    # A post adds the total that a mark row lacks.
+    totals = both.where(total.isNull() | mark.isNull() | (mark["nth"] == 1)).select(
+        F.coalesce(total["names"], mark["names"]).alias("names"), died,
+        F.when(total.isNull(), refreshed).otherwise(F.concat(at_outset(total), refreshed)).alias("states"),
     )
+    return {"component_marks": _versions_by_day(marks), "total_marks": _versions_by_day(totals)}
 
-    def states(table: str, stored: DataFrame, changed: DataFrame) -> DataFrame:
-        rows = stored.select(_outset().alias("at"), "row", "died").unionByName(changed.select("at", _row(table).alias("row"), "died"))
-        row_key = F.concat_ws("|", "row.adm_no", "row.subject_code").alias("row_key")
-        ends = rows.where("died IS NOT NULL").select(row_key, F.col("died").alias("at"), _gone(table).alias("row")).distinct()
-        return rows.select(row_key, "at", "row").unionByName(ends)
 
-    return {
-        "component_marks": states("component_marks", marks, applied),
-        "total_marks": states("total_marks", totals, refreshed),
-    }
+def _versions_by_day(rows: DataFrame) -> DataFrame:
+    """Versions of mark rows from their ``states``: what each day left (``day``, ``row``), in order, until they ``died``."""
+    def changed(state: Column, i: Column) -> Column:
+        return (i == 0) | ~state["row"].eqNullSafe(F.get("states", i - 1)["row"])
+
+    def version(state: Column, i: Column) -> Column:
+        until = F.coalesce(F.get("changes", i + 1)["day"], F.col("died"))
+        return F.struct((i + 1).alias("version"), state["day"].alias("valid_from"), until.alias("valid_to"), state["row"].alias("row"))
+
+    stood = F.filter("states", lambda state: state["day"].isNull() | (state["day"] < F.col("died")))
+    rows = rows.withColumn("states", F.when(F.col("died").isNull(), F.col("states")).otherwise(stood))
+    rows = rows.withColumn("changes", F.when(F.size("states") < 2, F.col("states")).otherwise(F.filter("states", changed)))
+    return rows.select("names", F.inline(F.transform("changes", version))).select(
+        F.concat_ws("|", "names.adm_no", "names.subject_code").alias("row_key"), "version", "valid_from", "valid_to", "names.*", "row.*"
+    )
 
 
 def _last_marks(db: Database, edits: DataFrame, students: DataFrame, assignments: DataFrame) -> dict[str, DataFrame]:
@@ -335,8 +361,7 @@ def database_versions(db: Database, logs: dict[str, DataFrame]) -> dict[str, Dat
     stands) and the table's columns. Repeated deliveries of a post count once.
     """
     versions, students, assignments = _replayed(db, logs)
-    marks = _marks(db, logs["mark_edits"], students, assignments)
-    return {**versions, **{name: _versions(rows) for name, rows in marks.items()}}
+    return {**versions, **_marks(db, logs["mark_edits"], students, assignments)}
 
 
 def final_tables(db: Database, logs: dict[str, DataFrame]) -> dict[str, DataFrame]:

@@ -240,6 +240,20 @@ def test_made_up_posts(spark):
     assert {k for n, k, _, _, until, _ in got if n == "component_marks" and until is None} == {"C3|CS1"}
 
 
+def test_mark_versions_follow_from_stored_rows_alone(spark):
+    tables = _made_up(spark)
+    # Made up for the test: one mark row's codes written in two ways.
+    tables["component_marks"] = tables["component_marks"].union(tables["component_marks"].where("adm_no = 'C3'").replace("C3", "c3 "))
+    logs = {log: tables.pop(log) for log in schemas.CHANGE_LOGS}
+    versions = history.database_versions(Database(**tables), logs)
+    for name, count in (("component_marks", 2), ("total_marks", 1)):
+        # No version needs another row: nothing is sorted or moved once marks, totals and posts have met.
+        plan = versions[name]._jdf.queryExecution().executedPlan().toString()
+        assert not [step for step in ("Exchange", "Sort ", "Window", "Join") if step in plan]
+        rows = sorted((r["row_key"], r["version"]) for r in versions[name].collect() if r["row_key"].upper().startswith("C3"))
+        assert rows == [(key, n + 1) for key in ("C3|CS1", "c3 |CS1") for n in range(count)]
+
+
 def test_final_tables_need_no_versions_of_marks(spark):
     tables = _made_up(spark)
     logs = {log: tables.pop(log) for log in schemas.CHANGE_LOGS}
